@@ -33,10 +33,6 @@ def _epoch_day(c: str) -> F.Column:
     return F.datediff(F.col(c), F.lit("1970-01-01").cast("date"))
 
 
-def _isnan(v) -> bool:
-    return isinstance(v, float) and v != v
-
-
 def admit_within_budget(
     candidates: DataFrame,
     budgets: DataFrame,
@@ -69,6 +65,10 @@ def admit_within_budget(
     )
 
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Runs in the Python workers: uses nothing but the standard library and pandas.
+        def missing(v) -> bool:
+            return v is None or (isinstance(v, float) and v != v)
+
         spent_so_far = 0
         current = object()
         for pdf in batches:
@@ -77,12 +77,12 @@ def admit_within_budget(
                 if k != current:
                     current = k
                     spent_so_far = int(st)
-                if k is None:
+                if missing(k):
                     out_acc.append(True)
                     out_spent.append(0)
                     continue
                 before = spent_so_far
-                ok = b is None or _isnan(b) or int(c) <= int(b) - before
+                ok = missing(b) or int(c) <= int(b) - before
                 if ok:
                     spent_so_far += int(c)
                 out_acc.append(ok)
