@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.session import new_run_dir
@@ -25,8 +27,9 @@ class Run:
         write_quarantine(df, path)
         return path
 
-    def result(self, df: DataFrame, name: str = "result") -> DataFrame:
-        path = f"{self.dir}/{name}"
+    def result(self, df: DataFrame, name: str = "result", fresh: bool = False) -> DataFrame:
+        """Write and read back the job's result; ``fresh`` gives every call its own folder."""
+        path = f"{self.dir}/{name}" + (f"-{uuid.uuid4().hex[:12]}" if fresh else "")
         write_snapshot(df, path)
         return self.spark.read.parquet(path)
 

@@ -75,4 +75,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-__all__ = ["build_session", "checkpoint_dir", "snapshot_root", "new_run_dir", "local_path", "exists"]
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is an existing folder, asked through Hadoop."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+__all__ = ["build_session", "checkpoint_dir", "snapshot_root", "new_run_dir", "local_path", "exists", "is_directory"]

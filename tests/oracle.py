@@ -21,7 +21,10 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for t in TABLES:
         path = os.path.join(root, f"{t}.parquet")
-        if os.path.exists(path):
+        if os.path.isdir(path):
+            path = os.path.join(path, "*.parquet")
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+        elif os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     return con
 
