@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import ingest as G
 from tessera.plans._run import Run, tables
+from tessera.plans.conferences import guard_conferences
 from tessera.plans.ingest import judge_admissions, typed_admissions
 from tessera.streaming import BatchFolders, run_until_caught_up, table_stream, use_rocksdb_state
 
@@ -165,3 +166,36 @@ def stream_admission_ingest(
     run_until_caught_up(writer, f"{run.dir}/checkpoint/admission")
     final = G.keep_first(accepted.read_all(_ADMISSION), ["session_id", "participant_id"], _ADMISSION_ORDER)[0]
     return run.result(fresh=True, df=typed_admissions(final))
+
+
+_DECISION = (
+    "conference_id bigint, accepted boolean, rule string, linked boolean, sponsor string, description string, "
+    "funder string, cost bigint, start_date date, end_date date, venue_id bigint, requested_at timestamp_ntz"
+)
+
+
+def stream_conference_ingest(
+    spark: SparkSession, root: str, out: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Guarded conference ingest over requests arriving as files.
+
+    Each micro-batch is judged against the conferences and hosting links accepted by the
+    earlier micro-batches, which are read back from their folders: spending per funder,
+    bookings per venue and the latest linked end per venue all come from accepted rows only.
+    The decisions of a micro-batch are written once; a replay finds them and writes nothing.
+    """
+    t = tables(spark, root, "funder", "venue")
+    run = Run(spark, "stream_conference_ingest", out)
+    decisions = BatchFolders(spark, f"{run.dir}/decisions")
+    columns = [c.split(" ")[0] for c in _DECISION.split(", ")]
+
+    def sink(df: DataFrame, batch_id: int) -> None:
+        earlier = decisions.read_all(_DECISION, before=batch_id)
+        stored = earlier.filter("accepted").select(*[c for c in columns if c not in ("accepted", "rule", "linked")])
+        links = earlier.filter("linked").select("conference_id", "venue_id")
+        decided = guard_conferences(df, t["funder"], t["venue"], stored, links)
+        decisions.write(decided.select(*columns), batch_id)
+
+    writer = table_stream(spark, root, "conference", max_files_per_trigger).writeStream.foreachBatch(sink)
+    run_until_caught_up(writer, f"{run.dir}/checkpoint/conference")
+    return run.result(fresh=True, df=decisions.read_all(_DECISION).select("conference_id", "accepted", "rule", "linked"))
