@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions import text_length
+
 RULE = "rule"
 
 
@@ -78,3 +80,57 @@ def typed_time(c) -> Column:
     in_range = (h <= 23) & (m <= 59) & (s <= 59)
     formatted = F.format_string("%02d:%02d:%02d", h, m, s)
     return F.when(ok & in_range, formatted)
+
+
+def guard_table(
+    df: DataFrame,
+    key: Sequence[str],
+    required: Sequence[str] = (),
+    limits: Sequence[tuple[str, int]] = (),
+    checks: Sequence[tuple[str, Column]] = (),
+    parents: Sequence[tuple[str, DataFrame, str]] = (),
+    unique: Sequence[str] = (),
+) -> tuple[DataFrame, DataFrame]:
+    """Judge every row of a table; returns (accepted rows, rejected rows with ``rule``).
+
+    Rules in order: ``not_null`` on ``required``; ``max_length`` on ``limits``; each named
+    check of ``checks`` (a predicate that holds for a bad row); ``foreign_key`` when a
+    (column, parent, parent column) of ``parents`` names no parent row; ``primary_key`` for
+    every row of a key but the first (by the other columns, NULLs last); ``unique`` for every
+    row sharing all of ``unique`` (no part NULL) with a row of smaller key.
+    """
+    failures: list[tuple[str, Column]] = []
+    if required:
+        failures.append(("not_null", _any([F.col(c).isNull() for c in required])))
+    if limits:
+        failures.append(("max_length", _any([text_length(c) > n for c, n in limits])))
+    failures.extend(checks)
+    flagged = df
+    missing = []
+    for i, (column, parent, parent_column) in enumerate(parents):
+        flag = f"_parent_{i}"
+        flagged = with_parent_flag(flagged, column, parent, parent_column, flag)
+        missing.append(F.col(column).isNotNull() & ~F.col(flag))
+    if missing:
+        failures.append(("foreign_key", _any(missing)))
+    judged = first_failing(flagged, failures).select(*df.columns, RULE)
+    valid, failed = split_by_rule(judged)
+    order = [c for c in df.columns if c not in key]
+    accepted, repeats = keep_first(valid, key, order) if order else (valid.distinct(), valid.exceptAll(valid.distinct()))
+    failed = failed.unionByName(repeats.withColumn(RULE, F.lit("primary_key")))
+    if unique:
+        complete = accepted.dropna(subset=list(unique))
+        first = complete.groupBy(*unique).agg(F.min(F.struct(*key)).alias("_first"))
+        marked = accepted.join(first, list(unique), "left").withColumn(
+            "_dup", F.coalesce(F.struct(*key) != F.col("_first"), F.lit(False))
+        )
+        failed = failed.unionByName(marked.filter("_dup").select(*df.columns).withColumn(RULE, F.lit("unique")))
+        accepted = marked.filter(~F.col("_dup")).select(*df.columns)
+    return accepted, failed
+
+
+def _any(conditions: Sequence[Column]) -> Column:
+    out = conditions[0]
+    for c in conditions[1:]:
+        out = out | c
+    return out
