@@ -44,7 +44,7 @@ def test_heavy_sessions_bounds(spark, folder):
     root = data_dir(folder)
     got = dict(S.approx_heavy_sessions(spark, root).collect())
     con = duck(root)
-    total = con.sql("SELECT count(*) FROM admission").fetchone()[0]
+    total = con.sql("SELECT count(*) FROM admission").fetchall()[0][0]
     exact = dict(con.sql("SELECT session_id, count(*) FROM admission GROUP BY 1").fetchall())
     for k, v in exact.items():
         if v >= 0.01 * total:

@@ -24,16 +24,16 @@ def test_clean_snapshot_is_whole_and_consistent(spark, folder):
     con = duckdb.connect()
     for name, meta in TABLES.items():
         con.execute(f"CREATE VIEW clean_{name} AS SELECT * FROM read_parquet('{out}/snapshot/{name}/*.parquet')")
-        total = con.sql(f"SELECT count(*) FROM read_parquet('{root}/{name}.parquet')").fetchone()[0]
+        total = con.sql(f"SELECT count(*) FROM read_parquet('{root}/{name}.parquet')").fetchall()[0][0]
         assert sum(counts[name].values()) == total, name
-        assert con.sql(f"SELECT count(*) FROM clean_{name}").fetchone()[0] == counts[name]["clean"]
+        assert con.sql(f"SELECT count(*) FROM clean_{name}").fetchall()[0][0] == counts[name]["clean"]
         key = ", ".join(meta.key)
-        assert con.sql(f"SELECT count(*) FROM (SELECT {key} FROM clean_{name} GROUP BY {key} HAVING count(*) > 1)").fetchone()[0] == 0
+        assert con.sql(f"SELECT count(*) FROM (SELECT {key} FROM clean_{name} GROUP BY {key} HAVING count(*) > 1)").fetchall()[0][0] == 0
     for ref in REFERENCES:
         orphans = con.sql(
             f"SELECT count(*) FROM clean_{ref.child} c WHERE c.{ref.column} IS NOT NULL AND c.{ref.column} NOT IN "
             f"(SELECT {ref.parent_column} FROM clean_{ref.parent})"
-        ).fetchone()[0]
+        ).fetchall()[0][0]
         assert orphans == 0, ref
-    long_text = con.sql("SELECT count(*) FROM clean_participant WHERE length(rtrim(email, ' ')) > 30").fetchone()[0]
+    long_text = con.sql("SELECT count(*) FROM clean_participant WHERE length(rtrim(email, ' ')) > 30").fetchall()[0][0]
     assert long_text == 0
