@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.prefix import prefix_by_key
 from tessera.operators.rules import meets_any
 
 
@@ -46,8 +47,13 @@ def admit_within_budget(
     ``budgets`` has (funder, budget); ``spent`` optionally has (funder, spent) already
     committed by stored rows.  A row is rejected when cost > budget - spent_before; meeting
     the budget exactly passes, and an unknown or NULL funder or a NULL budget always passes.
-    Rejected rows spend nothing.  A NULL funder never accumulates spending.
-    Returns (seq, accepted, spent_before).
+    Rejected rows spend nothing.  A NULL funder never accumulates spending.  Costs must be
+    non-negative and not NULL.  Returns (seq, accepted, spent_before).
+
+    Because costs are non-negative, every row before a funder's first overrun is accepted,
+    and those rows are decided from a skew-safe running total
+    (:func:`tessera.operators.prefix.prefix_by_key`).  Only the rows from the first overrun on,
+    whose fate depends on earlier refusals, go through the per-funder fold.
     """
     rows = candidates.select(seq, funder, cost).join(
         budgets.select(F.col("funder").alias(funder), "budget"), funder, "left"
@@ -90,7 +96,15 @@ def admit_within_budget(
             yield pd.DataFrame({seq: pdf[seq], "accepted": out_acc, "spent_before": out_spent})
 
     schema = f"{seq} bigint, accepted boolean, spent_before bigint"
-    return _fold_layout(rows, "_k", seq).mapInPandas(fold, schema)
+    ran = prefix_by_key(rows, "_k", [seq], "_cost", "sum", "_before").withColumn(
+        "_spent", F.col("_stored") + F.coalesce(F.col("_before"), F.lit(0))
+    )
+    fits = F.col("_k").isNull() | F.col("_budget").isNull() | (F.col("_spent") + F.col("_cost") <= F.col("_budget"))
+    prefix = ran.filter(fits).select(
+        seq, F.lit(True).alias("accepted"), F.when(F.col("_k").isNull(), F.lit(0)).otherwise(F.col("_spent")).cast("bigint").alias("spent_before")
+    )
+    tail = ran.filter(~fits).select(seq, "_k", "_cost", "_budget", F.col("_spent").alias("_stored"))
+    return prefix.unionByName(_fold_layout(tail, "_k", seq).mapInPandas(fold, schema))
 
 
 def admit_bookings(

@@ -41,6 +41,9 @@ def keep_first(valid: DataFrame, key: Sequence[str], order: Sequence[str], nulls
 
     ``order`` must cover every non-key column, so the winner is a whole row and exact
     repeats of it leave one copy.  Returns (accepted, rejected) with ``valid``'s columns.
+    The winner and row count per key come from one aggregation combined map-side; only the
+    rows of keys seen more than once are compared again, so the costly multiset difference
+    runs over the repeated keys alone.
     """
     key = list(key)
     rest = [c for c in valid.columns if c not in key]
@@ -52,9 +55,11 @@ def keep_first(valid: DataFrame, key: Sequence[str], order: Sequence[str], nulls
         if nulls_last:
             parts.append(F.col(c).isNull().alias(f"_null_{c}"))
         parts.append(F.col(c).alias(c))
-    winner = valid.groupBy(*key).agg(F.min(F.struct(*parts)).alias("_w"))
-    accepted = winner.select(*key, *[F.col(f"_w.{c}").alias(c) for c in order]).select(*valid.columns)
-    rejected = valid.exceptAll(accepted)
+    per_key = valid.groupBy(*key).agg(F.min(F.struct(*parts)).alias("_w"), F.count(F.lit(1)).alias("_n"))
+    winners = per_key.select(*key, *[F.col(f"_w.{c}").alias(c) for c in order], "_n")
+    accepted = winners.select(*valid.columns)
+    repeated = winners.filter(F.col("_n") > 1).select(*valid.columns)
+    rejected = valid.join(repeated.select(*key), key, "left_semi").exceptAll(repeated)
     return accepted, rejected
 
 

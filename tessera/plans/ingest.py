@@ -53,12 +53,14 @@ def typed_admissions(accepted: DataFrame) -> DataFrame:
 def ingest_admission_batch(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Admissions with their references checked, one per key, flags read as booleans."""
     t = tables(spark, root, "admission", "conf_session", "participant")
-    judged = judge_admissions(t["admission"], t["conf_session"], t["participant"])
+    judged = judge_admissions(t["admission"], t["conf_session"], t["participant"]).persist()
     valid, failed = G.split_by_rule(judged)
     accepted, repeats = settle_admissions(valid)
     run = Run(spark, "ingest_admission_batch", out)
     run.quarantine("admission", failed.unionByName(repeats.withColumn(G.RULE, F.lit("primary_key"))))
-    return run.spark.read.parquet(run.snapshot("admission", typed_admissions(accepted)))
+    stored = run.spark.read.parquet(run.snapshot("admission", typed_admissions(accepted)))
+    judged.unpersist()
+    return stored
 
 
 def ingest_talk_batch(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
