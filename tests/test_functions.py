@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tessera.functions import completed_years, flag_or_null, flag_yes, folded_text, split_multivalued, text_length
 from tessera.operators.ingest import typed_time
 
-YES = ["si", "Si", "Sì", "Sì", "SI", "sì", " s ", "S"]
+YES = ["si", "Si", "S\u00ec", "Si\u0300", "SI", "s\u00ec", " s ", "S"]
 NO = ["No", "NO", "no", "n", "", "x", "sino"]
 
 
@@ -30,10 +30,10 @@ def test_completed_years_around_leap_day(spark):
 
 
 def test_lengths_and_folding(spark):
-    rows = [("abc   ", 3), ("  abc", 5), ("é", 2), (None, None)]
+    rows = [("abc   ", 3), ("  abc", 5), ("e\u0301", 2), ("\u00e9", 1), (None, None)]
     df = spark.createDataFrame(rows, "t string, want int").select(text_length("t").alias("got"), "want")
     assert all(r["got"] == r["want"] for r in df.collect())
-    same = spark.createDataFrame([("Café ",), ("  CAFÉ",)], "t string").select(folded_text("t").alias("f")).distinct()
+    same = spark.createDataFrame([("Caf\u00e9 ",), ("  CAFE\u0301",)], "t string").select(folded_text("t").alias("f")).distinct()
     assert same.count() == 1
 
 
