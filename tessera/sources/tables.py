@@ -10,6 +10,8 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.model import TABLES
 
@@ -28,3 +30,32 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, root: str, names: Iterable[str]) -> dict[str, DataFrame]:
     return {n: read_table(spark, root, n) for n in names}
+
+
+def load_typed(raw: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    """Coerce a table's raw text literals to its declared types.
+
+    ``raw`` holds the table's columns as strings (as they arrive from a text export); nested
+    columns, which a flat export cannot carry as text, must arrive typed and pass through.  A
+    value that does not read as its declared type is a failure; NULL stays NULL.  Returns
+    (typed rows with the declared schema, rejected raw rows with ``rule`` = ``bad_type`` and
+    ``column_name`` = the first column that failed).  Casting runs in the JVM with
+    ``try_cast``, so it stays inside whole-stage code generation.
+    """
+    table = TABLES[name]
+    typed_cols = []
+    failed = F.lit(None).cast("string")
+    passed_through = (T.StringType, T.ArrayType, T.StructType, T.MapType)
+    for column, dtype in reversed(table.columns):
+        if isinstance(dtype, passed_through):
+            continue
+        value = F.col(column).try_cast(dtype)
+        failed = F.when(F.col(column).isNotNull() & value.isNull(), F.lit(column)).otherwise(failed)
+    for column, dtype in table.columns:
+        typed_cols.append(F.col(column) if isinstance(dtype, passed_through) else F.col(column).try_cast(dtype).alias(column))
+    judged = raw.select(*table.column_names).withColumn("_failed", failed)
+    typed = judged.filter(F.col("_failed").isNull()).select(*typed_cols)
+    rejected = judged.filter(F.col("_failed").isNotNull()).select(
+        *table.column_names, F.lit("bad_type").alias("rule"), F.col("_failed").alias("column_name")
+    )
+    return typed, rejected
