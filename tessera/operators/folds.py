@@ -11,6 +11,9 @@ in that order, keeping only a small state per key:
 * hosting derivation: the latest linked end date.
 
 No key's rows are ever gathered into memory at once; Arrow batches stream through the fold.
+The budget gate decides every row before a funder's first overrun from a running total, and
+the venue gate folds each run of overlapping bookings on its own, so a crowded funder or
+venue is split wherever its rows cannot influence each other.
 """
 
 from __future__ import annotations
@@ -26,8 +29,27 @@ from tessera.operators.prefix import prefix_by_key
 from tessera.operators.rules import meets_any
 
 
-def _fold_layout(df: DataFrame, key: str, seq: str) -> DataFrame:
-    return df.repartition(key).sortWithinPartitions(key, seq)
+def _fold_layout(df: DataFrame, key, seq: str) -> DataFrame:
+    keys = [key] if isinstance(key, str) else list(key)
+    return df.repartition(*keys).sortWithinPartitions(*keys, seq)
+
+
+def overlap_runs(df: DataFrame, resource: str, seq: str, start: str = "_s", end: str = "_e") -> DataFrame:
+    """Add ``_run``: the first day of the run of transitively overlapping intervals a row is in.
+
+    Walking a resource's intervals by start, a new run opens where an interval starts after
+    every earlier interval has ended.  Intervals of different runs never meet, so an
+    admission rule that only compares intervals can decide each run on its own, which
+    splits a crowded resource into many independent groups.  Both running values are
+    skew-safe (:func:`tessera.operators.prefix.prefix_by_key`).
+    """
+    order = [start, end, seq]
+    reach = prefix_by_key(df, resource, order, end, "max", "_reach")
+    opened = reach.withColumn(
+        "_opener", F.when(F.col("_reach").isNull() | (F.col(start) > F.col("_reach")), F.col(start).cast("bigint"))
+    )
+    runs = prefix_by_key(opened, resource, order, "_opener", "max", "_prev_open")
+    return runs.select(*df.columns, F.coalesce(F.col("_opener"), F.col("_prev_open")).alias("_run"))
 
 
 def _epoch_day(c: str) -> F.Column:
@@ -132,7 +154,7 @@ def admit_bookings(
     if stored is not None:
         taken = meets_any(pending, stored, seq, resource, start, end)
         pending = pending.join(taken, seq, "left_anti")
-    pending = pending.select(seq, resource, _epoch_day(start).alias("_s"), _epoch_day(end).alias("_e"))
+    pending = overlap_runs(pending.select(seq, resource, _epoch_day(start).alias("_s"), _epoch_day(end).alias("_e")), resource, seq)
 
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current = object()
@@ -140,7 +162,8 @@ def admit_bookings(
         ends: list[int] = []
         for pdf in batches:
             acc = []
-            for k, s, e in zip(pdf[resource].tolist(), pdf["_s"].tolist(), pdf["_e"].tolist()):
+            keys = zip(pdf[resource].tolist(), pdf["_run"].tolist())
+            for k, s, e in zip(keys, pdf["_s"].tolist(), pdf["_e"].tolist()):
                 if k != current:
                     current = k
                     starts, ends = [], []
@@ -153,7 +176,7 @@ def admit_bookings(
                 acc.append(not clash)
             yield pd.DataFrame({seq: pdf[seq], "accepted": acc})
 
-    folded = _fold_layout(pending, resource, seq).mapInPandas(fold, f"{seq} bigint, accepted boolean").select(
+    folded = _fold_layout(pending, [resource, "_run"], seq).mapInPandas(fold, f"{seq} bigint, accepted boolean").select(
         seq, "accepted", F.when(F.col("accepted"), F.lit(None)).otherwise(F.lit("venue_taken")).alias("rule")
     )
     out = folded.unionByName(invalid)
