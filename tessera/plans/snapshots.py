@@ -23,7 +23,7 @@ AS_OF = "2027-01-01"
 UNIQUE = {"venue": ("street", "street_no", "city")}
 
 
-def _checks(name: str, as_of: str) -> list[tuple[str, F.Column]]:
+def _row_checks(name: str, as_of: str) -> list[tuple[str, F.Column]]:
     checks = []
     for table, column, _, lo, hi in RANGES:
         if table == name:
@@ -56,7 +56,7 @@ def build_clean_snapshot(spark: SparkSession, root: str, out: str | None = None,
             meta.key,
             required=meta.required,
             limits=meta.limits,
-            checks=_checks(name, as_of),
+            checks=_row_checks(name, as_of),
             parents=parents,
             unique=UNIQUE.get(name, ()),
         )
