@@ -55,8 +55,11 @@ def keep_first(valid: DataFrame, key: Sequence[str], order: Sequence[str], nulls
         if nulls_last:
             parts.append(F.col(c).isNull().alias(f"_null_{c}"))
         parts.append(F.col(c).alias(c))
-    per_key = valid.groupBy(*key).agg(F.min(F.struct(*parts)).alias("_w"), F.count(F.lit(1)).alias("_n"))
-    winners = per_key.select(*key, *[F.col(f"_w.{c}").alias(c) for c in order], "_n")
+    if parts:
+        per_key = valid.groupBy(*key).agg(F.min(F.struct(*parts)).alias("_w"), F.count(F.lit(1)).alias("_n"))
+        winners = per_key.select(*key, *[F.col(f"_w.{c}").alias(c) for c in order], "_n")
+    else:
+        winners = valid.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
     accepted = winners.select(*valid.columns)
     repeated = winners.filter(F.col("_n") > 1).select(*valid.columns)
     rejected = valid.join(repeated.select(*key), key, "left_semi").exceptAll(repeated)
@@ -120,8 +123,7 @@ def guard_table(
         failures.append(("foreign_key", _any(missing)))
     judged = first_failing(flagged, failures).select(*df.columns, RULE)
     valid, failed = split_by_rule(judged)
-    order = [c for c in df.columns if c not in key]
-    accepted, repeats = keep_first(valid, key, order) if order else (valid.distinct(), valid.exceptAll(valid.distinct()))
+    accepted, repeats = keep_first(valid, key, [c for c in df.columns if c not in key])
     failed = failed.unionByName(repeats.withColumn(RULE, F.lit("primary_key")))
     if unique:
         complete = accepted.dropna(subset=list(unique))

@@ -76,9 +76,8 @@ def guard_conferences(
     """
     judged = judge_conferences(batch, venue, stored)
     valid, failed = G.split_by_rule(judged)
-    unique = valid.distinct()
-    failed = failed.unionByName(valid.exceptAll(unique).withColumn(G.RULE, F.lit("primary_key")))
-    valid = unique
+    valid, repeats = G.keep_first(valid, ["conference_id"], [c for c in batch.columns if c != "conference_id"])
+    failed = failed.unionByName(repeats.withColumn(G.RULE, F.lit("primary_key")))
     spent = None
     if stored is not None:
         spent = stored.filter(F.col("funder").isNotNull()).groupBy("funder").agg(

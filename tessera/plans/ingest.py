@@ -150,8 +150,8 @@ def _ingest_pairs(spark: SparkSession, root: str, table: str, parents: dict[str,
         missing = missing | f
     judged = G.first_failing(rows, [("foreign_key", missing)]).select(*t[table].columns, G.RULE)
     valid, failed = G.split_by_rule(judged)
-    accepted = valid.distinct()
-    repeats = valid.exceptAll(accepted).withColumn(G.RULE, F.lit("primary_key"))
+    accepted, repeats = G.keep_first(valid, list(parents), [])
+    repeats = repeats.withColumn(G.RULE, F.lit("primary_key"))
     run = Run(spark, job, out)
     run.quarantine(table, failed.unionByName(repeats))
     stored = run.spark.read.parquet(run.snapshot(table, accepted))
