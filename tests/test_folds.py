@@ -106,3 +106,31 @@ def test_prefix_equals_sequential(spark, rows):
             if v is not None:
                 acc[k] = v if k not in acc else (acc[k] + v if how == "sum" else max(acc[k], v))
         assert got == expected
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    """The running totals and the folds give the same answer for 1, 3 and 17 shuffle partitions."""
+    rows = [(1 if i % 3 == 0 else i % 7, i, (i * 37) % 11) for i in range(400)]
+    df = spark.createDataFrame(rows, "k long, seq long, v long")
+    bookings = spark.createDataFrame(
+        [(i, i % 3, dt.date(2024, 1, 1) + dt.timedelta(days=(i * 5) % 60), dt.date(2024, 1, 1) + dt.timedelta(days=(i * 5) % 60 + i % 4)) for i in range(1, 200)],
+        "conference_id long, venue_id long, start_date date, end_date date",
+    )
+    costs = spark.createDataFrame([(i, ["A", "B", None][i % 3], (i * 13) % 9) for i in range(1, 200)], "conference_id long, funder string, cost long")
+    funder = spark.createDataFrame([("A", 120), ("B", 40)], "funder string, budget long")
+    original = spark.conf.get("spark.sql.shuffle.partitions")
+    answers = []
+    try:
+        for n in (1, 3, 17):
+            spark.conf.set("spark.sql.shuffle.partitions", str(n))
+            answers.append(
+                (
+                    sorted(tuple(r) for r in prefix_by_key(df, "k", ["seq"], "v", "sum").collect()),
+                    sorted(tuple(r) for r in folds.admit_bookings(bookings).collect()),
+                    sorted(tuple(r) for r in folds.derive_hosting(bookings).collect()),
+                    sorted(tuple(r) for r in folds.admit_within_budget(costs, funder).collect()),
+                )
+            )
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", original)
+    assert answers[0] == answers[1] == answers[2]
