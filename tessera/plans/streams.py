@@ -190,6 +190,8 @@ def stream_conference_ingest(
     columns = [c.split(" ")[0] for c in _DECISION.split(", ")]
 
     def sink(df: DataFrame, batch_id: int) -> None:
+        if decisions.done(batch_id):
+            return
         earlier = decisions.read_all(_DECISION, before=batch_id)
         stored = earlier.filter("accepted").select(*[c for c in columns if c not in ("accepted", "rule", "linked")])
         links = earlier.filter("linked").select("conference_id", "venue_id")
