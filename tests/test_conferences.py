@@ -138,3 +138,30 @@ def test_budget_and_venue_gates_on_small_rows(spark):
     assert got[10] == (False, "venue_taken", False)
     assert got[11] == (False, "over_budget", False)
     assert got[5][0] and got[6][0] and got[1] == (True, None, True)
+
+
+def test_stream_ingest_survives_restart_and_replay(spark):
+    from tests.test_streams import drop_last_commit
+
+    source = data_dir("sf0.01")
+    root = tempfile.mkdtemp(prefix="tessera-conf-restart-")
+    for name in ("funder", "venue", "hosting"):
+        os.symlink(os.path.join(source, f"{name}.parquet"), os.path.join(root, f"{name}.parquet"))
+    table = pq.read_table(os.path.join(source, "conference.parquet")).sort_by("conference_id")
+    os.makedirs(os.path.join(root, "conference.parquet"))
+    step = -(-table.num_rows // 3)
+    out = os.path.join(tempfile.mkdtemp(prefix="tessera-conf-restart-out-"), "run")
+
+    def land(i):
+        pq.write_table(table.slice(i * step, step), os.path.join(root, "conference.parquet", f"part-{i}.parquet"))
+
+    land(0)
+    land(1)
+    S.stream_conference_ingest(spark, root, out=out, max_files_per_trigger=1)
+    land(2)
+    S.stream_conference_ingest(spark, root, out=out, max_files_per_trigger=1)
+    drop_last_commit(out)
+    result = S.stream_conference_ingest(spark, root, out=out, max_files_per_trigger=1)
+    streamed = {r["conference_id"]: (r["accepted"], r["rule"], r["linked"]) for r in result.collect()}
+    assert len(streamed) == result.count() == table.num_rows
+    assert streamed == sequential(source)
