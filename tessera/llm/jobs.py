@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.decontamination import mark_contamination
+from tessera.llm.licenses import scan_licenses
 from tessera.llm.mixing import mix_sources
 from tessera.llm.near_duplicates import join_similar
 from tessera.llm.quality import judge_quality
 from tessera.llm.sharding import assign_shards
+from tessera.llm.token_files import read_tokens, write_tokens
+from tessera.llm.vector_search import search
+from tessera.session import new_run_dir
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -49,3 +55,23 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Per document its perplexity under trusted text of its language, the cut, and whether it is accepted."""
     docs = table(spark, root, "documents")
     return judge_quality(docs, trusted_documents(spark, root)).drop("text")
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """For one embedding in fifty, the five others with the highest inner product."""
+    return search(table(spark, root, "embeddings"), "vec_id % 50 = 0")
+
+
+def license_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Per document the license phrases and notices that it holds."""
+    return scan_licenses(table(spark, root, "documents"))
+
+
+def token_index(spark: SparkSession, root: str) -> DataFrame:
+    """Write the token ids of all documents to files, and index them from there.
+
+    The tokenizer is ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names.
+    """
+    path = new_run_dir(spark, "token-files")
+    write_tokens(table(spark, root, "documents"), path, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return read_tokens(spark, path).drop("ids")
