@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from tessera.llm.decontamination import mark_contamination
 from tessera.llm.licenses import scan_licenses
+from tessera.llm.lines import drop_repeated_lines
 from tessera.llm.mixing import mix_sources
 from tessera.llm.near_duplicates import join_similar
+from tessera.llm.passages import find_repeated_passages
 from tessera.llm.quality import judge_quality
 from tessera.llm.sharding import assign_shards
 from tessera.llm.token_files import read_tokens, write_tokens
@@ -75,3 +77,13 @@ def token_index(spark: SparkSession, root: str) -> DataFrame:
     path = new_run_dir(spark, "token-files")
     write_tokens(table(spark, root, "documents"), path, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     return read_tokens(spark, path).drop("ids")
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of 50 words or more that another document repeats."""
+    return find_repeated_passages(table(spark, root, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The documents without the lines that an earlier one has in the same or a similar form."""
+    return drop_repeated_lines(table(spark, root, "documents"))
