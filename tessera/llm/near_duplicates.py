@@ -64,7 +64,8 @@ def _classify(docs: DataFrame, threshold: float, words: int, rows: int, recall:
     def fetch(ids: DataFrame) -> DataFrame:
         wanted = stored(texts.join(ids, "id").select("id", "sample.doc_id", "sample.text_key"), "wanted")
         same = (source["text_key"] == wanted["text_key"]) & source["doc_id"].eqNullSafe(wanted["doc_id"])
-        found = source.join(wanted, same).select("id", "text")
+        # The wanted texts grow with the corpus, so they are never broadcast.
+        found = source.join(wanted.hint("merge"), same).select("id", "text")
         return found.mapInArrow(_gram_sets(words), "id binary, grams array<long>").dropDuplicates(["id"])
 
     links = link(texts.select("id", "copies", "bands"), fetch, threshold)

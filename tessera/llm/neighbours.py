@@ -113,7 +113,7 @@ def link(items: DataFrame, fetch: Callable[[DataFrame], DataFrame], threshold: f
     ``links`` counts the copies of all linked sets.
     """
     members = shared_buckets(items)
-    grams = stored(fetch(members.select("id").distinct()), "grams")
+    grams = fetch(members.select("id").distinct())
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     members = members.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
