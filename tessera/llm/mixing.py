@@ -96,4 +96,5 @@ def mix_sources(docs: DataFrame, targets: Mapping[str, Mapping[str, float] | flo
     chance = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 30)) / float(1 << 30)
     keyed = docs.select("*", *cell)
     joined = keyed.join(raked, ["cell_source", "cell_lang", "cell_topic"], "left")
-    return joined.where(F.coalesce(chance < F.col("cell_share"), F.lit(True))).select(*[F.col(f"`{c}`") for c in docs.columns])
+    empty = F.coalesce(F.col("text") == "", F.lit(True))
+    return joined.where(empty | F.coalesce(chance < F.col("cell_share"), F.lit(True))).select(*[F.col(f"`{c}`") for c in docs.columns])

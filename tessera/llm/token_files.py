@@ -94,7 +94,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, sample: int =
 
         def block() -> pa.RecordBatch:
             offsets = np.cumsum([0, *map(len, frames)])[:-1].tolist()
-            row = (part, start, ids[0], ids[-1], name, ids, offsets, counts, b"".join(frames))
+            known = [i for i in ids if i is not None] or [None]
+            row = (part, start, known[0], known[-1], name, ids, offsets, counts, b"".join(frames))
             types = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int64()), pa.binary()]
             names = [column.split()[0] for column in BLOCKS.split(", ")]
             return pa.RecordBatch.from_arrays([pa.array([value], kind) for value, kind in zip(row, types)], names)
