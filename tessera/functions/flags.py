@@ -1,9 +1,10 @@
 """Yes/no flags stored as free text.
 
 Yes is ``si`` or ``s`` once the text is in NFC form, trimmed of spaces and lower-cased with
-``ì`` read as ``i``.  The only decomposed sequence that NFC turns into a letter of those two
-words is ``i`` followed by the combining grave accent (U+0300), so replacing that pair
-gives the same answer as full normalization while staying a plain codegen expression.
+``ì`` read as ``i``.  The only decomposed sequences that NFC turns into a letter of those two
+words are ``i`` followed by a combining grave accent (U+0300 or its duplicate U+0340), so
+replacing those pairs gives the same answer as full normalization while staying a plain codegen
+expression.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ YES = ("si", "s")
 def _normalized(c) -> Column:
     c = F.col(c) if isinstance(c, str) else c
     t = F.lower(F.trim(c))
-    t = F.regexp_replace(t, "i\u0300", "i")
+    t = F.regexp_replace(t, "i[\u0300\u0340]", "i")
     return F.translate(t, "\u00ec", "i")
 
 

@@ -71,7 +71,7 @@ def split_by_rule(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
     return judged.filter(F.col(RULE).isNull()).drop(RULE), judged.filter(F.col(RULE).isNotNull())
 
 
-_TIME = r"^([0-9]{1,2}):([0-9]{2})(:([0-9]{2}))?$"
+_TIME = r"^([0-9]{1,2}):([0-9]{2})(:([0-9]{2}))?\z"
 
 
 def typed_time(c) -> Column:

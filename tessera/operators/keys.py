@@ -4,6 +4,7 @@ New ids continue after the highest stored id, in a caller-given order, without g
 global ``row_number`` would run in one task, and ``monotonically_increasing_id`` depends on
 partitioning; instead the batch is range partitioned on the order, each partition numbers
 its rows, and the partitions' row counts (one small row per partition) give the offsets.
+The partitioned rows are checkpointed, so numbers and offsets come from the same boundaries.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import checkpoint_dir
+
 
 def assign_keys(batch: DataFrame, order: Sequence[str], key: str, after: Column | int = 0, partitions: int | None = None) -> DataFrame:
     """Add ``key`` = ``after`` + rank of the row in ``order`` (1-based, no gaps).
@@ -21,7 +24,8 @@ def assign_keys(batch: DataFrame, order: Sequence[str], key: str, after: Column
     scalar subquery over the stored ids, such as ``stored.agg(max(id)).scalar()``.
     """
     n = partitions or batch.sparkSession.sparkContext.defaultParallelism
-    ordered = batch.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn("_part", F.spark_partition_id())
+    checkpoint_dir(batch.sparkSession)
+    ordered = batch.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
     local = ordered.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(

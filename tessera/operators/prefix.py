@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,24 +38,23 @@ def prefix_by_key(df: DataFrame, key: str, order: Sequence[str], value: str, how
     ranged = df.repartitionByRange(n, key, *order).sortWithinPartitions(key, *order)
     schema = T.StructType(ranged.schema.fields + [T.StructField("_part", T.IntegerType()), T.StructField("_local", T.LongType())])
 
-    def local(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
         part = TaskContext.get().partitionId()
         carry_key, carry = object(), None
-        for pdf in batches:
+        for batch in batches:
             before = []
-            for k, v in zip(pdf[key].tolist(), pdf[value].tolist()):
+            for k, v in zip(batch[key].to_pylist(), batch[value].to_pylist()):
                 if k != carry_key:
                     carry_key, carry = k, None
                 before.append(carry)
-                if v is not None and v == v:
-                    v = int(v)
+                if v is not None:
                     carry = v if carry is None else (carry + v if how == "sum" else max(carry, v))
-            pdf = pdf.assign(_part=part, _local=pd.array(before, dtype="Int64"))
-            yield pdf
+            added = [pa.array([part] * len(batch), pa.int32()), pa.array(before, pa.int64())]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *added], schema.names)
 
-    numbered = ranged.mapInPandas(local, schema).checkpoint(eager=True)
+    numbered = ranged.mapInArrow(local, schema).checkpoint(eager=True)
     agg = F.sum if how == "sum" else F.max
     totals = numbered.groupBy("_part", key).agg(agg(value).alias("_total"))
     spanning = totals.groupBy(key).agg(F.count(F.lit(1)).alias("_parts")).filter(F.col("_parts") > 1).select(key)

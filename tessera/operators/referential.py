@@ -27,27 +27,23 @@ class DeletePlan:
 
     ``outcome`` has one row per root: ``root``, ``deleted``, ``blocked_by`` (sorted distinct
     table names) and ``removed_<table>`` counts of cascaded rows (0 when blocked).
-    ``reached`` maps each cascaded table to (root, key columns...) of the rows it would lose.
+    ``reached`` maps each cascaded table to its reference column and (root, that column) of the
+    parent rows that would go.
     """
 
     table: str
     key: str
     outcome: DataFrame
-    reached: dict[str, tuple[DataFrame, list[str]]] = field(default_factory=dict)
-
-    def removed_keys(self, table: str) -> DataFrame:
-        """Key columns of ``table`` rows that the deletable roots remove."""
-        rows, cols = self.reached[table]
-        ok = self.outcome.filter("deleted").select("root")
-        return rows.join(ok, "root", "left_semi").select(*cols).distinct()
+    reached: dict[str, tuple[str, DataFrame]] = field(default_factory=dict)
 
     def remaining(self, table: str, df: DataFrame) -> DataFrame:
         """``df`` (the table as stored) without the rows this delete removes."""
         if table == self.table:
             gone = self.outcome.filter("deleted").select(F.col("root").alias(self.key))
-            return df.join(gone, self.key, "left_anti")
-        rows, cols = self.reached[table]
-        return df.join(self.removed_keys(table), cols, "left_anti")
+            return df.join(gone, self.key, "left_anti").select(df.columns)
+        column, parents = self.reached[table]
+        gone = parents.join(self.outcome.filter("deleted").select("root"), "root", "left_semi").select(column).distinct()
+        return df.join(gone, column, "left_anti").select(df.columns)
 
 
 def _sorted_names(col: str) -> F.Column:
@@ -62,7 +58,7 @@ def delete_plan(model: Model, tables: dict[str, DataFrame], table: str, roots: D
     """
     roots = roots.select(F.col(key).alias("root")).distinct()
     blockers: list[DataFrame] = []
-    reached: dict[str, tuple[DataFrame, list[str]]] = {}
+    reached: dict[str, tuple[str, DataFrame]] = {}
     counts: list[tuple[str, DataFrame]] = []
 
     # frontier: (root, columns of `current` that its children reference)
@@ -81,7 +77,7 @@ def delete_plan(model: Model, tables: dict[str, DataFrame], table: str, roots: D
                 child_key = list(model.table(ref.child).key)
                 cols = sorted(set(child_key) | {r.parent_column for r in model.children(ref.child)})
                 reached_rows = hit.select("root", *cols)
-                reached[ref.child] = (reached_rows, child_key)
+                reached[ref.child] = (ref.column, named)
                 counts.append((ref.child, hit.groupBy("root").agg(F.count(F.lit(1)).alias(f"removed_{ref.child}"))))
                 frontier.append((ref.child, reached_rows))
 

@@ -207,8 +207,8 @@ def feedback_per_talk(talk: DataFrame) -> DataFrame:
     comments = F.filter(F.col("feedback"), lambda e: e["comment"].isNotNull() & (F.trim(e["comment"]) != F.lit("")))
     return talk.select(
         "talk_id",
-        F.coalesce(F.size("feedback"), F.lit(0)).cast("bigint").alias("feedback"),
-        F.coalesce(F.size(comments), F.lit(0)).cast("bigint").alias("comments"),
+        F.coalesce(F.array_size("feedback"), F.lit(0)).cast("bigint").alias("feedback"),
+        F.coalesce(F.array_size(comments), F.lit(0)).cast("bigint").alias("comments"),
     )
 
 
@@ -317,15 +317,15 @@ def keynote_speakers(session: DataFrame, admission: DataFrame) -> DataFrame:
 
 def participant_activity(participant: DataFrame, admission: DataFrame, session: DataFrame) -> DataFrame:
     """Per participant: sessions, conferences, keynote sessions, first and last admission time."""
-    rows = admission.select(
-        "session_id", "participant_id", "admitted_at", F.when(flag_yes("is_keynote"), F.col("session_id")).alias("_k")
-    ).join(session.select("session_id", "conference_id"), "session_id", "left")
-    agg = rows.groupBy("participant_id").agg(
-        F.count_distinct("session_id").alias("sessions"),
+    visits = admission.groupBy("participant_id", "session_id").agg(
+        F.max(flag_yes("is_keynote")).alias("_keynote"), F.min("admitted_at").alias("_first"), F.max("admitted_at").alias("_last")
+    )
+    agg = visits.join(session.select("session_id", "conference_id"), "session_id", "left").groupBy("participant_id").agg(
+        F.count("session_id").alias("sessions"),
         F.count_distinct("conference_id").alias("conferences"),
-        F.count_distinct("_k").alias("keynote_sessions"),
-        F.min("admitted_at").alias("first_admitted_at"),
-        F.max("admitted_at").alias("last_admitted_at"),
+        F.count_if(F.col("_keynote") & F.col("session_id").isNotNull()).alias("keynote_sessions"),
+        F.min("_first").alias("first_admitted_at"),
+        F.max("_last").alias("last_admitted_at"),
     )
     out = _zero_fill(participant.select("participant_id"), agg, "participant_id", ["sessions", "conferences", "keynote_sessions"])
     return out.select("participant_id", "sessions", "conferences", "keynote_sessions", "first_admitted_at", "last_admitted_at")

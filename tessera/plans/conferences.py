@@ -37,10 +37,6 @@ def judge_conferences(batch: DataFrame, venue: DataFrame, stored: DataFrame | No
         c = G.with_parent_flag(c, "conference_id", stored, "conference_id", "_stored")
     else:
         c = c.withColumn("_stored", F.lit(False))
-    # Of several rows with one id, the first by the whole row is kept; the others repeat it.
-    first = batch.groupBy("conference_id").agg(F.min(F.struct(*[x for x in batch.columns if x != "conference_id"])).alias("_first"))
-    c = c.join(first, "conference_id", "left")
-    this_row = F.struct(*[F.col(x) for x in batch.columns if x != "conference_id"])
     missing = None
     for col in CONFERENCE.required:
         missing = F.col(col).isNull() if missing is None else missing | F.col(col).isNull()
@@ -56,7 +52,7 @@ def judge_conferences(batch: DataFrame, venue: DataFrame, stored: DataFrame | No
             ("range", F.col("cost") < 0),
             ("invalid_interval", F.col("end_date") < F.col("start_date")),
             ("foreign_key", ~F.col("_venue")),
-            ("primary_key", F.col("_stored") | ~this_row.eqNullSafe(F.col("_first"))),
+            ("primary_key", F.col("_stored")),
         ],
     )
     return judged.select(*batch.columns, G.RULE)
@@ -72,7 +68,8 @@ def guard_conferences(
     """Decide every batch row: (conference_id, accepted, rule, linked, then the row's columns).
 
     ``stored`` holds conferences accepted earlier, ``stored_links`` their hosting links.
-    Of exact repeats of one row, one copy is decided and the others are ``primary_key``.
+    Of several valid rows with one id, the first by the whole row is decided and the others are
+    ``primary_key``; a row that fails a row rule does not stand in the way of a corrected one.
     """
     judged = judge_conferences(batch, venue, stored)
     valid, failed = G.split_by_rule(judged)

@@ -23,10 +23,9 @@ HEAVY_SHARE = 0.0075
 
 def approx_distinct_participants(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct admitted participants per conference (relative standard error under 1%)."""
-    t = tables(spark, root, "conf_session", "admission")
-    pairs = t["admission"].select("session_id", "participant_id").join(
-        t["conf_session"].select("session_id", "conference_id"), "session_id"
-    )
+    t = tables(spark, root, "conference", "conf_session", "admission")
+    sessions = t["conf_session"].select("session_id", "conference_id").join(t["conference"], "conference_id", "left_semi")
+    pairs = t["admission"].select("session_id", "participant_id").join(sessions, "session_id")
     return A.approx_distinct(pairs, "conference_id", "participant_id", "participants_estimate")
 
 

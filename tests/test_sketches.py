@@ -17,7 +17,7 @@ def test_distinct_estimates_within_five_percent(spark, folder):
         duck(root)
         .sql(
             "SELECT s.conference_id, count(DISTINCT a.participant_id) FROM admission a "
-            "JOIN conf_session s USING (session_id) GROUP BY 1"
+            "JOIN conf_session s USING (session_id) JOIN conference USING (conference_id) GROUP BY 1"
         )
         .fetchall()
     )
