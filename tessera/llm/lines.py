@@ -47,25 +47,6 @@ def _signatures(size: int, bands: int, rows: int):
     return run
 
 
-def _gram_sets(size: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in chunks(batch["text"]):
-                codes, offsets, owner, number = line_units(chunk)
-                values, starts = shingles(codes, offsets, size)
-                first = np.searchsorted(owner, np.arange(chunk.last - chunk.first))
-                ids, sets = [], []
-                for row, wanted in enumerate(batch["wanted"].slice(chunk.first, chunk.last - chunk.first).to_pylist()):
-                    for one in wanted:
-                        at = first[row] + one["line"]
-                        ids.append(one["id"])
-                        sets.append(np.unique(values[starts[at] : starts[at + 1]]).view(np.int64))
-                ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
-                yield pa.RecordBatch.from_pydict({"id": pa.array(ids, pa.binary()), "grams": pa.ListArray.from_arrays(ends, np.concatenate(sets))})
-
-    return run
-
-
 def drop_repeated_lines(docs: DataFrame, threshold: float = 0.8, size: int = 8, rows: int = 4, recall: float = 0.99) -> DataFrame:
     """``docs`` (doc_id, text) with repeated lines taken out of the texts, and ``n_dropped``, their number.
 
@@ -88,10 +69,14 @@ def drop_repeated_lines(docs: DataFrame, threshold: float = 0.8, size: int = 8,
         wanted = lines.join(ids, "id").groupBy(F.col("first.doc_id").alias("d"), F.col("first.text_key").alias("t"))
         wanted = stored(wanted.agg(F.collect_list(F.struct("id", "first.line")).alias("wanted")), "wanted")
         same = source["doc_id"].eqNullSafe(wanted["d"]) & (source["text_key"] == wanted["t"])
-        found = source.join(wanted.hint("merge"), same).select("text", "wanted")
-        return found.mapInArrow(_gram_sets(size), "id binary, grams array<long>").dropDuplicates(["id"])
+        found = source.join(wanted.hint("merge"), same).select(F.split("text", "\n").alias("lines"), "wanted")
+        found = found.select(F.transform("wanted", lambda w: F.struct(w["id"].alias("id"), F.get("lines", w["line"]).alias("text"))).alias("found"))
+        return found.select(F.inline("found")).dropDuplicates(["id"])
+
+    def measure(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
+        return shingles(CODES[chunk.data], chunk.offsets, size)
 
-    links = link(lines.select("id", "copies", "bands"), fetch, threshold)
+    links = link(lines.select("id", "copies", "bands"), fetch, measure, threshold)
     known = lines.join(links, "id", "left").select("id", "copies", "first", F.coalesce("component", "id").alias("component"))
     groups = known.groupBy("component").agg(F.sum("copies").alias("copies"), F.min("first").alias("kept")).where("copies > 1")
     repeated = stored(known.join(groups.drop("copies"), "component").select("id", "kept"), "repeated")

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.hashing import band_count, chunks, min_hash_bands, shingles, whole_hashes, word_hashes
+from tessera.llm.hashing import Chunk, band_count, chunks, min_hash_bands, shingles, whole_hashes, word_hashes
 from tessera.llm.neighbours import link
 from tessera.llm.storage import stored
 
@@ -31,21 +31,6 @@ def _signatures(words: int, bands: int, rows: int):
     return run
 
 
-def _gram_sets(words: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in chunks(batch["text"]):
-                values, starts = shingles(*word_hashes(chunk), words)
-                sets = [np.unique(values[a:b]).view(np.int64) for a, b in zip(starts, starts[1:])]
-                ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
-                yield pa.RecordBatch.from_pydict({
-                    "id": batch["id"].slice(chunk.first, chunk.last - chunk.first),
-                    "grams": pa.ListArray.from_arrays(ends, np.concatenate(sets)),
-                })
-
-    return run
-
-
 def _classify(docs: DataFrame, threshold: float, words: int, rows: int, recall: float) -> DataFrame:
     """(doc_id, text_key, n_words, text_id, component, class_id, n_links) for each row; see ``join_similar``."""
     bands = band_count(threshold, rows, recall)
@@ -65,10 +50,12 @@ def _classify(docs: DataFrame, threshold: float, words: int, rows: int, recall:
         wanted = stored(texts.join(ids, "id").select("id", "sample.doc_id", "sample.text_key"), "wanted")
         same = (source["text_key"] == wanted["text_key"]) & source["doc_id"].eqNullSafe(wanted["doc_id"])
         # The wanted texts grow with the corpus, so they are never broadcast.
-        found = source.join(wanted.hint("merge"), same).select("id", "text")
-        return found.mapInArrow(_gram_sets(words), "id binary, grams array<long>").dropDuplicates(["id"])
+        return source.join(wanted.hint("merge"), same).select("id", "text").dropDuplicates(["id"])
+
+    def measure(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
+        return shingles(*word_hashes(chunk), words)
 
-    links = link(texts.select("id", "copies", "bands"), fetch, threshold)
+    links = link(texts.select("id", "copies", "bands"), fetch, measure, threshold)
     known = texts.join(links, "id", "left").select(
         "id", "text_id", F.coalesce("component", "id").alias("component"),
         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),

@@ -16,8 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
+from tessera.llm.hashing import Chunk, chunks
 from tessera.llm.storage import stored
 
+# Hashed values of each row of a chunk, and where each row's begin.
+Measure = Callable[[Chunk], tuple[np.ndarray, np.ndarray]]
+
 BLOCK = 1000
 COLUMNS = 4096
 
@@ -36,20 +40,26 @@ def _overlaps(values: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
     return out
 
 
-def _compare(unit: pa.Table, threshold: float) -> pa.Table | None:
+def _sets(texts: pa.Array, measure: Measure) -> list[np.ndarray]:
+    """The distinct values of each text."""
+    measured = (measure(chunk) for chunk in chunks(texts))
+    return [np.unique(values[a:b]) for values, starts in measured for a, b in zip(starts, starts[1:])]
+
+
+def _compare(unit: pa.Table, measure: Measure, threshold: float) -> pa.Table | None:
     """Links among the sets of one unit of work: pairs of its two blocks whose first common band this is."""
     band, first, second = (unit[c][0].as_py() for c in ("band", "first", "second"))
     block, copies = unit["block"].to_numpy(), unit["copies"].to_numpy()
     bands = unit["bands"].combine_chunks().flatten().to_numpy().reshape(len(unit), -1)
-    sets = unit["grams"].combine_chunks()
-    sizes = np.diff(sets.offsets.to_numpy())
     wanted = np.ones((len(unit),) * 2, bool) if first == second else block[:, None] != block[None, :]
     np.fill_diagonal(wanted, False)
     for earlier in range(band):
         wanted &= bands[:, earlier][:, None] != bands[:, earlier][None, :]
     if not wanted.any():
         return None
-    common = _overlaps(sets.flatten().to_numpy(), np.repeat(np.arange(len(unit)), sizes), len(unit))
+    sets = _sets(unit["text"].combine_chunks(), measure)
+    sizes = np.array([len(values) for values in sets])
+    common = _overlaps(np.concatenate(sets), np.repeat(np.arange(len(unit)), sizes), len(unit))
     linked = wanted & (common >= threshold * (sizes[:, None] + sizes[None, :] - common) - 1e-3)
     label, before = np.arange(len(unit)), None
     while before is None or (label != before).any():
@@ -60,7 +70,7 @@ def _compare(unit: pa.Table, threshold: float) -> pa.Table | None:
     return pa.table({"id": unit["id"].filter(some), "root": unit["id"].take(label[some]), "links": links[some].astype(np.int64)})
 
 
-def _compare_all(threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _compare_all(measure: Measure, threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Compare unit after unit of a partition that is sorted by unit."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,15 +80,15 @@ def _compare_all(threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Itera
             key = np.stack([table[c].to_numpy() for c in ("key", "first", "second")], 1)
             cuts = np.flatnonzero((key[1:] != key[:-1]).any(1)) + 1
             if rest and tuple(key[0]) != tuple(rest[-1][c][-1].as_py() for c in ("key", "first", "second")):
-                yield from _batches(_compare(pa.concat_tables(rest), threshold))
+                yield from _batches(_compare(pa.concat_tables(rest), measure, threshold))
                 rest = []
             for begin, end in zip([0, *cuts], [*cuts, len(table)]):
                 rest.append(table.slice(begin, end - begin))
                 if end < len(table):
-                    yield from _batches(_compare(pa.concat_tables(rest), threshold))
+                    yield from _batches(_compare(pa.concat_tables(rest), measure, threshold))
                     rest = []
         if rest:
-            yield from _batches(_compare(pa.concat_tables(rest), threshold))
+            yield from _batches(_compare(pa.concat_tables(rest), measure, threshold))
 
     return run
 
@@ -104,25 +114,25 @@ def shared_buckets(items: DataFrame) -> DataFrame:
     return stored(entries.select("id", "key").join(kept, "key"), "members")
 
 
-def link(items: DataFrame, fetch: Callable[[DataFrame], DataFrame], threshold: float) -> DataFrame:
+def link(items: DataFrame, fetch: Callable[[DataFrame], DataFrame], measure: Measure, threshold: float) -> DataFrame:
     """(id, links, component) of every set that resembles another one.
 
     ``items`` has ``id``, ``copies`` (rows that the set stands for) and ``bands``, one row per id;
-    ``fetch`` takes a frame of ids and returns (id, grams), the sorted distinct values of each set.
+    ``fetch`` takes a frame of ids and returns (id, text), and ``measure`` gives a text's values.
     Two sets are linked if they share a band and their Jaccard similarity reaches ``threshold``;
     ``links`` counts the copies of all linked sets.
     """
     members = shared_buckets(items)
-    grams = fetch(members.select("id").distinct())
+    texts = fetch(members.select("id").distinct())
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     members = members.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     units = members.select("id", "band", "key", "block", other.alias("other")).select(
         "id", "band", "key", "block", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second")
     )
-    sets = items.join(grams, "id").select("id", "copies", "bands", "grams")
+    sets = items.join(texts, "id").select("id", "copies", "bands", "text")
     work = units.join(sets, "id").repartition("key", "first", "second").sortWithinPartitions("key", "first", "second")
     kind = dict(items.dtypes)["id"]
-    found = stored(work.mapInArrow(_compare_all(threshold), f"id {kind}, root {kind}, links long"), "links")
+    found = stored(work.mapInArrow(_compare_all(measure, threshold), f"id {kind}, root {kind}, links long"), "links")
     components = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     return found.groupBy("id").agg(F.sum("links").alias("links")).join(components, "id")

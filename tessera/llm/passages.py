@@ -26,21 +26,27 @@ def sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[: len(values) - width + 1], ahead[width - 1 : len(values)])
 
 
-def compact_windows(values: np.ndarray, width: int) -> list[tuple[int, int, int]]:
-    """(left, center, right) of the nodes of the Cartesian tree over ``values`` that span ``width`` or more.
+def compact_windows(values: np.ndarray, starts: np.ndarray, width: int) -> list[tuple[int, int, int]]:
+    """(left, center, right) of the nodes that span ``width`` or more in each row's Cartesian tree.
 
-    Every run between left and right that includes the center has its minimum there, the first of
-    equal ones.  Nodes so wide hold the minimum of some run of ``width`` values, and so do their
-    ancestors, so the tree is built over those places only.
+    ``starts`` says where each row's values begin.  Every run between left and right that includes
+    the center has its minimum there, the first of equal ones.  Nodes so wide hold the minimum of
+    some run of ``width`` values, and so do their ancestors, so the trees are built over those
+    places only.
     """
+    if len(values) < width:
+        return []
     place = np.uint64((1 << PLACE_BITS) - 1)
     ranked = (values & ~place) | np.arange(len(values), dtype=np.uint64)
+    first, last = (np.repeat(edge, np.diff(starts)) for edge in (starts[:-1], starts[1:] - 1))
     least = sliding_minima(ranked, width)
-    nodes = np.sort(least[np.append(True, least[1:] != least[:-1])] & place).astype(np.int64)
-    nodes = nodes[np.append(True, nodes[1:] != nodes[:-1])]
-    heights, nodes = ranked[nodes].tolist(), nodes.tolist()
-    left, right, stack = [0] * len(nodes), [len(values) - 1] * len(nodes), []
+    least = least[np.arange(len(least)) + width - 1 <= last[: len(least)]]
+    nodes = np.unique(least[np.append(True, least[1:] != least[:-1])[: len(least)]] & place).astype(np.int64)
+    heights, left, right = ranked[nodes].tolist(), first[nodes].tolist(), last[nodes].tolist()
+    nodes, row, stack = nodes.tolist(), -1, []
     for i, height in enumerate(heights):
+        if left[i] != row:
+            row, stack = left[i], []
         while stack and heights[stack[-1]] > height:
             right[stack.pop()] = nodes[i] - 1
         if stack:
@@ -55,14 +61,15 @@ def joint_windows(first: list[tuple[int, int, int]], second: list[tuple[int, int
     All runs of ``width`` values that start between low and high have their minima at the two
     centers.
     """
-    out, begin = [], 0
+    out, begin, end = [], 0, len(second)
     for left, center, right in first:
-        while begin < len(second) and second[begin][1] <= center - width:
+        while begin < end and second[begin][1] <= center - width:
             begin += 1
-        for l2, c2, r2 in second[begin:]:
+        for i in range(begin, end):
+            l2, c2, r2 = second[i]
             if c2 >= center + width:
                 break
-            low, high = max(left, l2, center - width + 1, c2 - width + 1), min(center, c2, right - width + 1, r2 - width + 1)
+            low, high = max(left, l2, max(center, c2) - width + 1), min(center, c2, min(right, r2) - width + 1)
             if low <= high:
                 out.append((low, high, center, c2))
     return out
@@ -75,21 +82,19 @@ def _signatures(words: int, width: int, pairs: int):
         for batch in batches:
             for chunk in chunks(batch["text"]):
                 values, starts = shingles(*word_hashes(chunk), words)
+                if len(values) < width:
+                    continue
                 hashed = [mix(values * factor) for factor in FACTORS[: 2 * pairs + 1]]
-                rows = batch["row"].slice(chunk.first, chunk.last - chunk.first).to_numpy()
-                found, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-                for row, a, b in zip(rows, starts, starts[1:]):
-                    if b - a < width:
-                        continue
-                    context = sliding_minima(hashed[-1][a:b], width)
-                    for pair in range(pairs):
-                        one, two = hashed[2 * pair][a:b], hashed[2 * pair + 1][a:b]
-                        cells = np.array(joint_windows(compact_windows(one, width), compact_windows(two, width), width), np.int64)
-                        both = mix(one[cells[:, 2]] + mix(two[cells[:, 3]] + np.uint64(pair)))
-                        key = np.unique(np.concatenate([mix(both + context[cells[:, 0]]), mix(both + context[cells[:, 1]])]))
-                        keys.append(key.view(np.int64))
-                        found.append(np.full(len(key), row))
-                yield pa.RecordBatch.from_pydict({"row": np.concatenate(found), "key": np.concatenate(keys)})
+                context = sliding_minima(hashed[-1], width)
+                owner = np.repeat(batch["row"].slice(chunk.first, chunk.last - chunk.first).to_numpy(), np.diff(starts))
+                for pair in range(pairs):
+                    one, two = hashed[2 * pair : 2 * pair + 2]
+                    cells = joint_windows(compact_windows(one, starts, width), compact_windows(two, starts, width), width)
+                    low, high, center, other = np.array(cells, np.int64).reshape(-1, 4).T
+                    both = mix(one[center] + mix(two[other] + np.uint64(pair)))
+                    differs = context[low] != context[high]
+                    keys = np.concatenate([mix(both + context[low]), mix(both + context[high])[differs]])
+                    yield pa.RecordBatch.from_pydict({"row": np.concatenate([owner[low], owner[low][differs]]), "key": keys.view(np.int64)})
 
     return run
 

@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 END = b"\0\0\0\0"
 BLOCK_BYTES = 1 << 20
 DICTIONARY_BYTES = 64 << 10
-CACHE = 400_000
+CACHE = 1_000_000
 BLOCKS = (
     "part int, start long, first_id long, last_id long, dictionary string, "
     "doc_ids array<long>, offsets array<int>, counts array<long>, frames binary"
@@ -38,10 +38,19 @@ class Encoder:
     never join such a space to what stands before it, so the pieces' ids are those of the text.
     """
 
+    _latest: tuple[str, Encoder] | None = None
+
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.known: dict[str, bytes] = {}
 
+    @classmethod
+    def shared(cls, tokenizer: str) -> Encoder:
+        """The encoder that earlier tasks of this process have filled, if it has the same tokenizer."""
+        if cls._latest is None or cls._latest[0] != tokenizer:
+            cls._latest = tokenizer, cls(tokenizer)
+        return cls._latest[1]
+
     def encode(self, text: str) -> bytes:
         """Little-endian 32-bit ids of ``text`` and the end id."""
         if re.search(r"\s ", text):
@@ -87,7 +96,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, sample: int =
     shared = spark.sparkContext.broadcast((tokenizer, dictionary))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value[0])
+        encoder = Encoder.shared(shared.value[0])
         packer = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(shared.value[1]))
         part, start, size = TaskContext.get().partitionId(), 0, 0
         ids, counts, frames = [], [], []

@@ -70,7 +70,7 @@ def test_first_of_similar_lines_stays(spark):
 
 def test_compact_windows_cover_every_run_once():
     values = np.random.default_rng(3).integers(0, 1 << 60, 300, dtype=np.uint64) << np.uint64(3)
-    windows = compact_windows(values, 20)
+    windows = compact_windows(values, np.array([0, 300]), 20)
     for start in range(300 - 19):
         least = start + int(np.argmin(values[start : start + 20]))
         assert [c for left, c, right in windows if left <= start and start + 19 <= right and start <= c < start + 20] == [least]
