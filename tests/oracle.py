@@ -9,7 +9,8 @@ import os
 import duckdb
 
 TABLES = (
-    "venue coordinator participant organizer funder conference conf_session talk extra admission management hosting"
+    "venue coordinator participant organizer funder conference conf_session talk extra admission management hosting "
+    "venue_capacity funder_budget"
 ).split()
 
 
