@@ -24,6 +24,8 @@ Measure = Callable[[Chunk], tuple[np.ndarray, np.ndarray]]
 
 BLOCK = 1000
 COLUMNS = 4096
+# Rows from which on further units are compared separately.
+TOGETHER = 64
 
 
 def _overlaps(values: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
@@ -46,53 +48,58 @@ def _sets(texts: pa.Array, measure: Measure) -> list[np.ndarray]:
     return [np.unique(values[a:b]) for values, starts in measured for a, b in zip(starts, starts[1:])]
 
 
-def _compare(unit: pa.Table, measure: Measure, threshold: float) -> pa.Table | None:
-    """Links among the sets of one unit of work: pairs of its two blocks whose first common band this is."""
-    band, first, second = (unit[c][0].as_py() for c in ("band", "first", "second"))
-    block, copies = unit["block"].to_numpy(), unit["copies"].to_numpy()
-    bands = unit["bands"].combine_chunks().flatten().to_numpy().reshape(len(unit), -1)
-    wanted = np.ones((len(unit),) * 2, bool) if first == second else block[:, None] != block[None, :]
+def _compare(work: pa.Table, unit: np.ndarray, measure: Measure, threshold: float) -> pa.Table | None:
+    """Links among the sets of whole units of work: pairs of a unit's two blocks whose first common band this is.
+
+    ``unit`` tells the units apart.
+    """
+    band, first, second, block, copies = (work[c].to_numpy() for c in ("band", "first", "second", "block", "copies"))
+    bands = work["bands"].combine_chunks().flatten().to_numpy().reshape(len(work), -1)
+    wanted = (unit[:, None] == unit[None, :]) & ((first == second)[:, None] | (block[:, None] != block[None, :]))
     np.fill_diagonal(wanted, False)
-    for earlier in range(band):
-        wanted &= bands[:, earlier][:, None] != bands[:, earlier][None, :]
+    for earlier in range(band.max()):
+        wanted &= (bands[:, earlier][:, None] != bands[:, earlier][None, :]) | (band <= earlier)[:, None]
     if not wanted.any():
         return None
-    sets = _sets(unit["text"].combine_chunks(), measure)
+    sets = _sets(work["text"].combine_chunks(), measure)
     sizes = np.array([len(values) for values in sets])
-    common = _overlaps(np.concatenate(sets), np.repeat(np.arange(len(unit)), sizes), len(unit))
+    common = _overlaps(np.concatenate(sets), np.repeat(np.arange(len(work)), sizes), len(work))
     linked = wanted & (common >= threshold * (sizes[:, None] + sizes[None, :] - common) - 1e-3)
-    label, before = np.arange(len(unit)), None
+    label, before = np.arange(len(work)), None
     while before is None or (label != before).any():
         before = label
-        label = np.minimum(label, np.where(linked, label[None, :], len(unit)).min(1))
+        label = np.minimum(label, np.where(linked, label[None, :], len(work)).min(1))
     some = linked.any(1)
     links = linked @ copies
-    return pa.table({"id": unit["id"].filter(some), "root": unit["id"].take(label[some]), "links": links[some].astype(np.int64)})
+    return pa.table({"id": work["id"].filter(some), "root": work["id"].take(label[some]), "links": links[some].astype(np.int64)})
 
 
 def _compare_all(measure: Measure, threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Compare unit after unit of a partition that is sorted by unit."""
+    """Compare the units of a partition that is sorted by unit, small ones together."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest: list[pa.Table] = []
         for batch in batches:
-            table = pa.Table.from_batches([batch])
-            key = np.stack([table[c].to_numpy() for c in ("key", "first", "second")], 1)
-            cuts = np.flatnonzero((key[1:] != key[:-1]).any(1)) + 1
-            if rest and tuple(key[0]) != tuple(rest[-1][c][-1].as_py() for c in ("key", "first", "second")):
-                yield from _batches(_compare(pa.concat_tables(rest), measure, threshold))
-                rest = []
-            for begin, end in zip([0, *cuts], [*cuts, len(table)]):
-                rest.append(table.slice(begin, end - begin))
-                if end < len(table):
-                    yield from _batches(_compare(pa.concat_tables(rest), measure, threshold))
-                    rest = []
-        if rest:
-            yield from _batches(_compare(pa.concat_tables(rest), measure, threshold))
+            table = pa.concat_tables([*rest, pa.Table.from_batches([batch])])
+            unit = _units(table)
+            begin = 0
+            for end in (np.flatnonzero(unit[1:] != unit[:-1]) + 1).tolist():
+                if end - begin >= TOGETHER:
+                    yield from _batches(_compare(table.slice(begin, end - begin), unit[begin:end], measure, threshold))
+                    begin = end
+            rest = [table.slice(begin)]
+        if rest and len(rest[0]):
+            yield from _batches(_compare(rest[0], _units(rest[0]), measure, threshold))
 
     return run
 
 
+def _units(table: pa.Table) -> np.ndarray:
+    """A number for each row that rises where a new unit begins."""
+    key = np.stack([table[c].to_numpy() for c in ("key", "first", "second")], 1)
+    return np.concatenate([np.zeros(min(len(key), 1), np.int64), np.cumsum((key[1:] != key[:-1]).any(1))])
+
+
 def _batches(found: pa.Table | None) -> list[pa.RecordBatch]:
     return found.to_batches() if found is not None else []
 
@@ -106,7 +113,7 @@ def shared_buckets(items: DataFrame) -> DataFrame:
     sizes = entries.groupBy("key").agg(
         F.min("band").alias("band"),
         F.count("*").alias("size"),
-        F.min("id").alias("least"),
+        F.min(F.xxhash64("id")).alias("least"),
         F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("members"),
     )
     sizes = sizes.where("size > 1").groupBy("size", "least", "members").agg(F.min(F.struct("band", "key")).alias("first"))
