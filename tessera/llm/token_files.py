@@ -9,7 +9,9 @@ frame only.  ``parts`` has the number of tokens before each part of the blocks.
 from __future__ import annotations
 
 import hashlib
+import os
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -36,11 +38,13 @@ class Encoder:
 
     A piece begins at a space after a character that is not white space.  Byte-level tokenizers
     never join such a space to what stands before it, so the pieces' ids are those of the text.
+    The tokenizer keeps to one thread, as every task has one core.
     """
 
     _latest: tuple[str, Encoder] | None = None
 
     def __init__(self, tokenizer: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.known: dict[str, bytes] = {}
 
@@ -64,7 +68,8 @@ class Encoder:
             known.clear()
             new = list(set(pieces))
         for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[piece] = np.array(found.ids, "<u4").tobytes()
+            ids = found.ids
+            known[piece] = struct.pack(f"<{len(ids)}I", *ids)
         return b"".join(map(known.__getitem__, pieces)) + END
 
 
