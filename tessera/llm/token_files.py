@@ -78,7 +78,10 @@ def train_dictionary(docs: DataFrame, tokenizer: str, sample: int = 1000) -> byt
 
     Empty if there is too little text to train one.
     """
-    rows = docs.select("text").where("text <> ''").orderBy(F.xxhash64("text")).limit(sample).collect()
+    texts = docs.select("text", F.xxhash64("text").alias("key")).where("text <> ''")
+    # Keys are sorted without their texts, or every task would send ``sample`` texts to the driver.
+    last = texts.select("key").orderBy("key").limit(sample).agg(F.max("key")).first()[0]
+    rows = texts.where(F.col("key") <= last).select("text").limit(sample).collect() if last is not None else []
     encoder = Encoder(tokenizer)
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, [encoder.encode(row.text) for row in rows]).as_bytes()
