@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.hashing import FACTORS, chunks, mix, shingles, word_hashes
+from tessera.llm.hashing import FACTORS, band_count, chunks, mix, shingles, word_hashes
 from tessera.llm.storage import stored
 from tessera.llm.words import word_array
 
@@ -26,75 +26,38 @@ def sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[: len(values) - width + 1], ahead[width - 1 : len(values)])
 
 
-def compact_windows(values: np.ndarray, starts: np.ndarray, width: int) -> list[tuple[int, int, int]]:
-    """(left, center, right) of the nodes that span ``width`` or more in each row's Cartesian tree.
+def compact_windows(values: np.ndarray, starts: np.ndarray, width: int, *others: np.ndarray) -> np.ndarray:
+    """Rows of (left, center, right) that tell where the runs of ``width`` values have their minima.
 
-    ``starts`` says where each row's values begin.  Every run between left and right that includes
-    the center has its minimum there, the first of equal ones.  Nodes so wide hold the minimum of
-    some run of ``width`` values, and so do their ancestors, so the trees are built over those
-    places only.
+    ``starts`` says where each row's values begin.  Every run of ``width`` values between left and
+    right has its minimum at the center, the first of equal ones.  With ``others``, values of
+    further hashes, it also has their minima at the centers that follow in the same row.
     """
-    if len(values) < width:
-        return []
     place = np.uint64((1 << PLACE_BITS) - 1)
-    ranked = (values & ~place) | np.arange(len(values), dtype=np.uint64)
-    first, last = (np.repeat(edge, np.diff(starts)) for edge in (starts[:-1], starts[1:] - 1))
-    least = sliding_minima(ranked, width)
-    least = least[np.arange(len(least)) + width - 1 <= last[: len(least)]]
-    nodes = np.unique(least[np.append(True, least[1:] != least[:-1])[: len(least)]] & place).astype(np.int64)
-    heights, left, right = ranked[nodes].tolist(), first[nodes].tolist(), last[nodes].tolist()
-    nodes, row, stack = nodes.tolist(), -1, []
-    for i, height in enumerate(heights):
-        if left[i] != row:
-            row, stack = left[i], []
-        while stack and heights[stack[-1]] > height:
-            right[stack.pop()] = nodes[i] - 1
-        if stack:
-            left[i] = nodes[stack[-1]] + 1
-        stack.append(i)
-    return [x for x in zip(left, nodes, right) if x[2] - x[0] + 1 >= width]
-
-
-def joint_windows(first: list[tuple[int, int, int]], second: list[tuple[int, int, int]], width: int) -> list[tuple[int, int, int, int]]:
-    """(low, high, center, other center): interval join of the compact windows of two hashes.
-
-    All runs of ``width`` values that start between low and high have their minima at the two
-    centers.
-    """
-    out, begin, end = [], 0, len(second)
-    for left, center, right in first:
-        while begin < end and second[begin][1] <= center - width:
-            begin += 1
-        for i in range(begin, end):
-            l2, c2, r2 = second[i]
-            if c2 >= center + width:
-                break
-            low, high = max(left, l2, max(center, c2) - width + 1), min(center, c2, min(right, r2) - width + 1)
-            if low <= high:
-                out.append((low, high, center, c2))
-    return out
+    last = np.repeat(starts[1:], np.diff(starts)) - width
+    runs = np.flatnonzero(np.arange(len(values)) <= last)
+    if not len(runs):
+        return np.zeros((0, 3 + len(others)), np.int64)
+    ranked = ((x & ~place) | np.arange(len(x), dtype=np.uint64) for x in (values, *others))
+    centers = np.stack([(sliding_minima(x, width)[runs] & place).astype(np.int64) for x in ranked], 1)
+    begins = np.flatnonzero(np.append(True, (centers[1:] != centers[:-1]).any(1)))
+    right = runs[np.append(begins[1:], len(runs)) - 1] + width - 1
+    return np.column_stack([runs[begins], centers[begins, 0], right, centers[begins, 1:]])
 
 
 def _signatures(words: int, width: int, pairs: int):
-    """(row, key): signatures under three hashes of the first and last run of each joint window."""
+    """(row, key): the minima under each pair of hashes of all runs of ``width`` shingles."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in chunks(batch["text"]):
                 values, starts = shingles(*word_hashes(chunk), words)
-                if len(values) < width:
-                    continue
-                hashed = [mix(values * factor) for factor in FACTORS[: 2 * pairs + 1]]
-                context = sliding_minima(hashed[-1], width)
                 owner = np.repeat(batch["row"].slice(chunk.first, chunk.last - chunk.first).to_numpy(), np.diff(starts))
                 for pair in range(pairs):
-                    one, two = hashed[2 * pair : 2 * pair + 2]
-                    cells = joint_windows(compact_windows(one, starts, width), compact_windows(two, starts, width), width)
-                    low, high, center, other = np.array(cells, np.int64).reshape(-1, 4).T
-                    both = mix(one[center] + mix(two[other] + np.uint64(pair)))
-                    differs = context[low] != context[high]
-                    keys = np.concatenate([mix(both + context[low]), mix(both + context[high])[differs]])
-                    yield pa.RecordBatch.from_pydict({"row": np.concatenate([owner[low], owner[low][differs]]), "key": keys.view(np.int64)})
+                    one, two = (mix(values * factor) for factor in FACTORS[2 * pair : 2 * pair + 2])
+                    _, center, _, other = compact_windows(one, starts, width, two).T
+                    keys = mix(one[center] + mix(two[other] + np.uint64(pair)))
+                    yield pa.RecordBatch.from_pydict({"row": owner[center], "key": keys.view(np.int64)})
 
     return run
 
@@ -125,7 +88,7 @@ def _verify(words: int, width: int, share: float):
     return run
 
 
-def find_repeated_passages(docs: DataFrame, length: int = 50, threshold: float = 0.8, words: int = 5, pairs: int = 2) -> DataFrame:
+def find_repeated_passages(docs: DataFrame, length: int = 50, threshold: float = 0.8, words: int = 5, recall: float = 0.999) -> DataFrame:
     """(doc_id, first_word, last_word, other_id): passages of ``docs`` (doc_id, text) that another document repeats.
 
     A passage has ``length`` words or more, counted from 0, and every stretch of ``length`` words in
@@ -133,14 +96,16 @@ def find_repeated_passages(docs: DataFrame, length: int = 50, threshold: float =
     stretches have a Jaccard similarity of ``threshold``.  Overlapping passages are one, whose parts
     may stand in several documents; ``other_id`` is one of them.  Documents without such a passage, NULL and short texts give no row.
 
-    Stretches with the same minima under several hashes share a signature, and compact windows list
-    a document's signatures without visiting every stretch.  Each text is verified against the
+    Stretches with the same minima under two hashes share a signature, which depends on no text
+    around them.  Equal stretches always share one; the number of pairs of hashes is the least that
+    finds two stretches at the threshold with probability ``recall``.  Each text is verified against the
     first text of its signature, so a passage shared by very many documents costs one comparison
     for each.  Equal texts are handled as one and reported whole, with the smallest doc_id among
     them (the largest for that document itself); rows that repeat a doc_id and text are equal texts.
     """
     width = length - words + 1
     share = 2 * threshold / (1 + threshold)
+    pairs = band_count(threshold, 2, recall) if threshold < 1 else 1
     source = docs.where("text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("row"), "text")
     signatures = stored(source.select("row", "text").mapInArrow(_signatures(words, width, pairs), "row long, key long"), "signatures")
     groups = signatures.groupBy("key").agg(F.min("row").alias("other"), F.max("row").alias("last")).where("other < last").drop("last")

@@ -85,3 +85,24 @@ def test_repeated_passages_are_found_where_they_stand(spark):
         assert abs(first - start) <= 5 and abs(last - start - 59) <= 5
     equal = find_repeated_passages(documents(spark, [rows[2]] * 3)).collect()
     assert sorted(map(tuple, equal)) == [(0, 0, 149, 2), (1, 0, 149, 0), (2, 0, 149, 0)]
+
+
+def _repeating(texts, share=0.8 * 2 / 1.8, width=46):
+    """Texts with a stretch of 50 words whose runs of five words mostly stand in one other text."""
+    runs = [[tuple(w[i : i + 5]) for i in range(len(w) - 4)] for w in map(words, texts)]
+    sets = [set(r) for r in runs]
+
+    def repeats(run, other):
+        hits = np.cumsum([0] + [x in other for x in run])
+        return (hits[width:] - hits[:-width] >= share * width).any()
+
+    return {i for i, run in enumerate(runs) if any(i != j and len(other & sets[i]) > 30 and repeats(run, other) for j, other in enumerate(sets))}
+
+
+def test_short_passages_are_found_exact_or_near(spark):
+    texts = []
+    for i in range(80):
+        shared = prose(1000 + i, 50 + i % 11)
+        near = shared[:25] + ["changed"] + shared[26:] if i % 2 else shared
+        texts += [" ".join(prose(2000 + i, 40) + shared + prose(3000 + i, 40)), " ".join(prose(4000 + i, 30) + near + prose(5000 + i, 60))]
+    assert {r.doc_id for r in find_repeated_passages(documents(spark, texts)).collect()} == _repeating(texts) == set(range(160))
