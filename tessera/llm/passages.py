@@ -14,6 +14,8 @@ from tessera.llm.storage import stored
 from tessera.llm.words import word_array
 
 PLACE_BITS = 28
+# Texts that are compared with each other at once.
+BLOCK = 256
 
 
 def sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
@@ -62,28 +64,46 @@ def _signatures(words: int, width: int, pairs: int):
     return run
 
 
-def _spans(values: np.ndarray, other: np.ndarray, width: int, words: int, share: float) -> list[tuple[int, int]]:
-    """First and last word of the stretches covered by runs of ``width`` shingles of which ``share`` are in ``other``."""
-    hits = np.concatenate([[0], np.cumsum(np.isin(values, other))])
-    good = np.flatnonzero(hits[width:] - hits[:-width] >= share * width)
-    if not len(good):
-        return []
-    last = width + words - 2
-    cuts = np.flatnonzero(np.diff(good) > last + 1)
-    return list(zip(good[np.append(0, cuts + 1)].tolist(), (good[np.append(cuts, len(good) - 1)] + last).tolist()))
-
-
-def _verify(words: int, width: int, share: float):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out: list[tuple[int, int, int, int]] = []
-            for i in range(len(batch)):
-                values, other = (shingles(*word_hashes(next(chunks(batch[c].slice(i, 1)))), words)[0] for c in ("text", "other_text"))
-                row, against = batch["row"][i].as_py(), batch["other"][i].as_py()
-                out += [(row, against, *span) for span in _spans(values, other, width, words, share)]
-                out += [(against, row, *span) for span in _spans(other, values, width, words, share)]
-            columns = np.array(out, np.int64).reshape(-1, 4).T
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["row", "other", "first_word", "last_word"])
+def _spans(good: np.ndarray, length: int) -> list[tuple[int, int]]:
+    """First and last word of what stretches of ``length`` words cover that begin at the words ``good``."""
+    cuts = np.flatnonzero(np.diff(good) > length)
+    return list(zip(good[np.append(0, cuts + 1)].tolist(), (good[np.append(cuts, len(good) - 1)] + length - 1).tolist()))
+
+
+def _compare(words: int, width: int, share: float):
+    """Compare every text of one block with every text of the other, or all texts of a single block."""
+
+    def run(unit: pa.Table) -> pa.Table:
+        unit = unit.sort_by("row")
+        rows, block = unit["row"].to_numpy(), unit["block"].to_numpy()
+        two_blocks = unit["first"][0] != unit["second"][0]
+        texts = [shingles(*word_hashes(chunk), words) for chunk in chunks(unit["text"].combine_chunks())]
+        sizes = np.concatenate([np.diff(starts) for _, starts in texts])
+        ends = np.cumsum(sizes)
+        _, code = np.unique(np.concatenate([values for values, _ in texts]), return_inverse=True)
+        holders = np.unique(code * len(rows) + np.repeat(np.arange(len(rows)), sizes))
+        uses = np.bincount(holders // len(rows))
+        listed, holders = np.cumsum(uses) - uses, holders % len(rows)
+        out: list[tuple[int, int, int, int]] = []
+        for i, (size, end) in enumerate(zip(sizes, ends)):
+            mine = code[end - size : end]
+            shared = np.concatenate([[0], np.cumsum(uses[mine] > 1)])
+            maybe = np.flatnonzero(shared[width:] - shared[:-width] >= share * width)
+            if not len(maybe):
+                continue
+            mine = mine[maybe[0] : maybe[-1] + width]
+            n = uses[mine]
+            entries = np.arange(n.sum()) + np.repeat(listed[mine] - np.cumsum(n) + n, n)
+            hits = np.zeros((len(rows), len(mine) + 1), np.int32)
+            hits[holders[entries], np.repeat(np.arange(len(mine)), n) + 1] = 1
+            np.cumsum(hits, 1, out=hits)
+            good = hits[:, width:] - hits[:, :-width] >= share * width
+            good[block == block[i] if two_blocks else i] = False
+            if good.any():
+                for first, last in _spans(np.flatnonzero(good.any(0)), width + words - 1):
+                    out.append((rows[i], rows[good[:, first].argmax()], first + maybe[0], last + maybe[0]))
+        columns = np.array(out, np.int64).reshape(-1, 4).T
+        return pa.table([pa.array(c) for c in columns], ["row", "other", "first_word", "last_word"])
 
     return run
 
@@ -98,24 +118,30 @@ def find_repeated_passages(docs: DataFrame, length: int = 50, threshold: float =
 
     Stretches with the same minima under two hashes share a signature, which depends on no text
     around them.  Equal stretches always share one; the number of pairs of hashes is the least that
-    finds two stretches at the threshold with probability ``recall``.  Each text is verified against the
-    first text of its signature, so a passage shared by very many documents costs one comparison
-    for each.  Equal texts are handled as one and reported whole, with the smallest doc_id among
+    finds two stretches at the threshold with probability ``recall``.  All texts
+    of a signature are compared with each other, in blocks of bounded size over many tasks, so a
+    passage shared by m different texts costs m^2 comparisons.  Equal texts are handled as one and reported whole, with the smallest doc_id among
     them (the largest for that document itself); rows that repeat a doc_id and text are equal texts.
     """
     width = length - words + 1
     share = 2 * threshold / (1 + threshold)
     pairs = band_count(threshold, 2, recall) if threshold < 1 else 1
     source = docs.where("text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("row"), "text")
-    signatures = stored(source.select("row", "text").mapInArrow(_signatures(words, width, pairs), "row long, key long"), "signatures")
-    groups = signatures.groupBy("key").agg(F.min("row").alias("other"), F.max("row").alias("last")).where("other < last").drop("last")
-    pairs_found = stored(signatures.join(groups, "key").where("row <> other").select("row", "other").distinct(), "pairs")
-
-    rows = pairs_found.select("row").unionAll(pairs_found.select("other")).distinct()
-    texts = stored(source.join(rows.hint("merge"), "row").groupBy("row").agg(F.any_value("text").alias("text")), "texts")
-    others = texts.withColumnsRenamed({"row": "other", "text": "other_text"})
-    compared = pairs_found.join(texts, "row").join(others, "other").select("row", "other", "text", "other_text")
-    spans = stored(compared.mapInArrow(_verify(words, width, share), "row long, other long, first_word long, last_word long"), "spans")
+    signatures = source.select("row", "text").mapInArrow(_signatures(words, width, pairs), "row long, key long")
+    same = Window.partitionBy("key")
+    shared = signatures.withColumns({"least": F.min("row").over(same), "most": F.max("row").over(same)}).where("least < most")
+    # Signatures with the same first text are compared as one, so that few copies of a text travel.
+    members = stored(shared.select("row", F.col("least").alias("key")).distinct(), "members")
+    blocks = F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")
+    members = members.join(members.groupBy("key").agg(blocks).hint("merge"), "key")
+    members = members.withColumn("block", F.pmod(F.xxhash64("row"), F.col("blocks")).cast("int"))
+    units = members.withColumn("against", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "row", "key", "block", F.least("block", "against").alias("first"), F.greatest("block", "against").alias("second")
+    )
+    units = stored(units, "units")
+    texts = source.join(units.select("row").distinct().hint("merge"), "row").groupBy("row").agg(F.any_value("text").alias("text"))
+    compared = units.join(texts.hint("merge"), "row").groupBy("key", "first", "second")
+    spans = stored(compared.applyInArrow(_compare(words, width, share), "row long, other long, first_word long, last_word long"), "spans")
 
     ids = stored(source.select("doc_id", "row", F.size(word_array("text")).cast("long").alias("n_words")), "ids")
     sample = ids.groupBy("row").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"), F.count("*").alias("copies"))

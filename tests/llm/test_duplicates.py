@@ -6,7 +6,7 @@ from collections import Counter
 
 import numpy as np
 
-from tessera.llm import neighbours
+from tessera.llm import neighbours, passages
 from tessera.llm.components import connected_components
 from tessera.llm.lines import drop_repeated_lines
 from tessera.llm.near_duplicates import join_similar, keep_one_of_each
@@ -106,3 +106,14 @@ def test_short_passages_are_found_exact_or_near(spark):
         near = shared[:25] + ["changed"] + shared[26:] if i % 2 else shared
         texts += [" ".join(prose(2000 + i, 40) + shared + prose(3000 + i, 40)), " ".join(prose(4000 + i, 30) + near + prose(5000 + i, 60))]
     assert {r.doc_id for r in find_repeated_passages(documents(spark, texts)).collect()} == _repeating(texts) == set(range(160))
+
+
+def test_every_text_of_a_signature_is_compared(spark, monkeypatch):
+    common, texts = prose(7, 40), []
+    for i in range(60):
+        own = prose(6000 + i // 2, 10)
+        texts.append(" ".join(prose(7000 + i, 50) + common + own + prose(8000 + i, 50)))
+    for block in (256, 9):
+        monkeypatch.setattr(passages, "BLOCK", block)
+        got = {r.doc_id: r.other_id for r in find_repeated_passages(documents(spark, texts)).collect()}
+        assert got == {i: i ^ 1 for i in range(60)}
