@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +16,11 @@ from tessera.llm.near_duplicates import join_similar
 from tessera.llm.passages import find_repeated_passages
 from tessera.llm.quality import judge_quality
 from tessera.llm.sharding import assign_shards
+from tessera.llm.storage import stored
 from tessera.llm.token_files import read_tokens, write_tokens
+from tessera.llm.vector_codes import compress
 from tessera.llm.vector_search import search
+from tessera.llm.word_tokens import decode, encode, load_tokenizer
 from tessera.session import new_run_dir
 
 
@@ -87,3 +91,27 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """The documents without the lines that an earlier one has in the same or a similar form."""
     return drop_repeated_lines(table(spark, root, "documents"))
+
+
+def vector_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding as one byte for each of four parts, with its error and that of its label."""
+    coded, books = compress(table(spark, root, "embeddings"))
+    digits = F.transform("codes", lambda code: F.lower(F.lpad(F.hex(code), 2, "0")))
+    coded = stored(coded.select("vec_id", "label", F.array_join(digits, "").alias("code"), "error"), "vector-codes")
+    by_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    rows = coded.join(by_label, F.col("label").eqNullSafe(F.col("of")))
+    return rows.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def word_token_digests(spark: SparkSession, root: str) -> DataFrame:
+    """Per document the number of its token ids, and digests of the ids and of the text decoded from them.
+
+    The tokenizer is ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names.
+    """
+    tokenizer = load_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    coded = decode(encode(table(spark, root, "documents"), tokenizer), tokenizer)
+    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return coded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )

@@ -83,6 +83,8 @@ def search(vectors: DataFrame, queries: str, k: int = 5, scale: int = 256) -> Da
                 found.append(pd.DataFrame({"row": row, "query_id": query_id, "vec_id": ids[top], "score": (query @ postings[:, top]).astype(np.int64)}))
         return pd.concat(found) if found else pd.DataFrame({"row": [], "query_id": [], "vec_id": [], "score": []}, dtype=np.int64)
 
+    # Columns of their own: Spark prunes those of the right side by the left one's when both are the same.
+    kept = kept.select(*[F.col(name).alias(name) for name in kept.columns])
     parts = asked.groupBy("block", "shard").cogroup(kept.groupBy("block", "shard")).applyInPandas(
         lambda wanted, items: best(items, wanted), "row long, query_id long, vec_id long, score long"
     )

@@ -30,6 +30,8 @@ def test_search_equals_brute_force(spark, monkeypatch):
             scores = sorted((-sum(a * b for a, b in zip(q, v)), i) for other, (i, v) in enumerate(whole) if other != at)
             expected += [(query, rank, i, -s) for rank, (s, i) in enumerate(scores[:5], 1)]
     assert sorted(map(tuple, got.collect())) == sorted(expected)
+    assert got.count() == len(expected)
+    assert sorted(r.score for r in got.select("score").collect()) == sorted(score for *_, score in expected)
 
 
 def test_search_with_few_rows(spark):
