@@ -21,6 +21,7 @@ from tokenizers import Tokenizer
 
 from tessera.llm.storage import stored
 
+WORD_ENDS = r"[ \t\n\r]+|(?<=[A-Za-z])(?=[.,;:!?])"
 BLOCK = "block long, doc_ids array<long>, ends array<int>, places binary, words array<string>"
 
 
@@ -38,9 +39,14 @@ def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for number, batch in enumerate(batches):
         texts = batch["words"]
         coded = texts.flatten().dictionary_encode()
-        places = coded.indices.to_numpy().astype(np.int32)
+        found = coded.indices.to_numpy()
+        order = np.argsort(-np.bincount(found, minlength=len(coded.dictionary)))
+        rank = np.empty(len(order), np.int32)
+        rank[order] = np.arange(len(order))
+        # Frequent words have small numbers, and bytes of one weight stand together, to compress well.
+        places = pa.compress(rank[found].view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
         ends = np.cumsum(pc.list_value_length(texts).to_numpy()).tolist()
-        row = (part << 32 | number, batch["doc_id"].to_pylist(), ends, pa.compress(places, "zstd", asbytes=True), coded.dictionary.to_pylist())
+        row = (part << 32 | number, batch["doc_id"].to_pylist(), ends, places, coded.dictionary.take(pa.array(order)).to_pylist())
         types = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary(), pa.list_(pa.string())]
         yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types)], ["block", "doc_ids", "ends", "places", "words"])
 
@@ -49,8 +55,9 @@ def _put_back(block: pa.Table, words: pa.Table) -> pa.Table:
     """The ids of a block's documents, from those of its words."""
     row = block.to_pylist()[0]
     size = 4 * row["ends"][-1]
-    places = pa.array(np.frombuffer(pa.decompress(row["places"], size, "zstd", asbytes=True), np.int32))
-    taken = words.sort_by("place")["ids"].combine_chunks().take(places)
+    places = np.frombuffer(pa.decompress(row["places"], size, "zstd", asbytes=True), np.uint8)
+    places = np.ascontiguousarray(places.reshape(4, -1).T).view(np.int32).ravel()
+    taken = words.sort_by("place")["ids"].combine_chunks().take(pa.array(places))
     ends = taken.offsets.take(pa.array([0, *row["ends"]]))
     ids = pa.ListArray.from_arrays(ends, taken.values)
     return pa.table([pa.array(row["doc_ids"], pa.int64()), ids], ["doc_id", "ids"])
@@ -59,8 +66,9 @@ def _put_back(block: pa.Table, words: pa.Table) -> pa.Table:
 def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
     """(doc_id, ids): the token ids of each whole text, without special tokens around it.
 
-    ``tokenizer`` is what :func:`load_tokenizer` returns; it must drop white space, so that words can
-    be encoded one by one.  NULL and empty texts have no ids.  Repeated and NULL ids are rows of
+    ``tokenizer`` is what :func:`load_tokenizer` returns.  It must drop white space and end words at
+    punctuation, so that words can be encoded one by one; its special tokens hold neither white
+    space nor any of ``.,;:!?``.  NULL and empty texts have no ids.  Repeated and NULL ids are rows of
     their own; other columns are ignored.
     """
 
@@ -73,7 +81,7 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
             ids = pa.array([word.ids for word in found], pa.list_(pa.int32())).take(coded.indices)
             yield pa.RecordBatch.from_arrays([batch["block"], batch["place"], ids], ["block", "place", "ids"])
 
-    words = F.split(F.coalesce("text", F.lit("")), "[ \t\n\r]+")
+    words = F.split(F.coalesce("text", F.lit("")), WORD_ENDS)
     blocks = stored(docs.select(F.col("doc_id").cast("long"), words.alias("words")).mapInArrow(_number_words, BLOCK), "word-blocks")
     distinct = blocks.select("block", F.posexplode("words").alias("place", "word"))
     distinct = distinct.repartition("word").sortWithinPartitions("word")
