@@ -1,21 +1,14 @@
-"""Order-dependent admission rules, computed as one streaming fold per key.
+"""Order-dependent calendar rules, computed as one streaming fold per key.
 
 Whether a row is accepted depends on which earlier rows of the same key were accepted, so a
 window (which would also count rejected rows) cannot express these rules.  The rows are hash
 partitioned by key and sorted by (key, seq); ``mapInPandas`` then walks each partition once
 in that order, keeping only a small state per key:
 
-* budget gate: the money spent so far;
-* venue gate: the accepted intervals, which are pairwise disjoint and therefore bounded by
-  the number of calendar days, whatever the number of requests;
-* hosting derivation: the latest linked end date;
 * changes of dates: how many bookings hold each calendar day, and the dates moved so far;
 * free dates: the free stretches ahead, of which only longer and longer ones matter.
 
 No key's rows are ever gathered into memory at once; Arrow batches stream through the fold.
-The budget gate decides every row before a funder's first overrun from a running total, and
-the venue gate folds each run of overlapping bookings on its own, so a crowded funder or
-venue is split wherever its rows cannot influence each other.
 """
 
 from __future__ import annotations
@@ -28,8 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.prefix import prefix_by_key
-from tessera.operators.rules import meets_any
+from tessera.operators.admission import epoch_day
 
 
 def _fold_layout(df: DataFrame, key, seq: str) -> DataFrame:
@@ -37,201 +29,6 @@ def _fold_layout(df: DataFrame, key, seq: str) -> DataFrame:
     return df.repartition(*keys).sortWithinPartitions(*keys, seq)
 
 
-def overlap_runs(df: DataFrame, resource: str, seq: str, start: str = "_s", end: str = "_e") -> DataFrame:
-    """Add ``_run``: the first day of the run of transitively overlapping intervals a row is in.
-
-    Walking a resource's intervals by start, a new run opens where an interval starts after
-    every earlier interval has ended.  Intervals of different runs never meet, so an
-    admission rule that only compares intervals can decide each run on its own, which
-    splits a crowded resource into many independent groups.  Both running values are
-    skew-safe (:func:`tessera.operators.prefix.prefix_by_key`).
-    """
-    order = [start, end, seq]
-    reach = prefix_by_key(df, resource, order, end, "max", "_reach")
-    opened = reach.withColumn(
-        "_opener", F.when(F.col("_reach").isNull() | (F.col(start) > F.col("_reach")), F.col(start).cast("bigint"))
-    )
-    runs = prefix_by_key(opened, resource, order, "_opener", "max", "_prev_open")
-    return runs.select(*df.columns, F.coalesce(F.col("_opener"), F.col("_prev_open")).alias("_run"))
-
-
-def _epoch_day(c: str) -> F.Column:
-    return F.datediff(F.col(c), F.lit("1970-01-01").cast("date"))
-
-
-def admit_within_budget(
-    candidates: DataFrame,
-    budgets: DataFrame,
-    seq: str = "conference_id",
-    funder: str = "funder",
-    cost: str = "cost",
-    spent: DataFrame | None = None,
-) -> DataFrame:
-    """Accept rows in ``seq`` order while the funder's remaining budget covers their cost.
-
-    ``budgets`` has (funder, budget); ``spent`` optionally has (funder, spent) already
-    committed by stored rows.  A row is rejected when cost > budget - spent_before; meeting
-    the budget exactly passes, and an unknown or NULL funder or a NULL budget always passes.
-    Rejected rows spend nothing.  A NULL funder never accumulates spending.  Costs must be
-    non-negative and not NULL.  Returns (seq, accepted, spent_before).
-
-    Because costs are non-negative, every row before a funder's first overrun is accepted,
-    and those rows are decided from a skew-safe running total
-    (:func:`tessera.operators.prefix.prefix_by_key`).  Only the rows from the first overrun on,
-    whose fate depends on earlier refusals, go through the per-funder fold.
-    """
-    rows = candidates.select(seq, funder, cost).join(
-        budgets.select(F.col("funder").alias(funder), "budget"), funder, "left"
-    )
-    if spent is not None:
-        rows = rows.join(spent.select(F.col("funder").alias(funder), F.col("spent").alias("_stored")), funder, "left")
-    else:
-        rows = rows.withColumn("_stored", F.lit(0).cast("bigint"))
-    rows = rows.select(
-        seq,
-        F.col(funder).alias("_k"),
-        F.col(cost).cast("bigint").alias("_cost"),
-        F.col("budget").cast("bigint").alias("_budget"),
-        F.coalesce(F.col("_stored"), F.lit(0)).cast("bigint").alias("_stored"),
-    )
-
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Runs in the Python workers: uses nothing but the standard library and pandas.
-        def missing(v) -> bool:
-            return v is None or (isinstance(v, float) and v != v)
-
-        spent_so_far = 0
-        current = object()
-        for pdf in batches:
-            out_acc, out_spent = [], []
-            for k, c, b, st in zip(pdf["_k"].tolist(), pdf["_cost"].tolist(), pdf["_budget"].tolist(), pdf["_stored"].tolist()):
-                if k != current:
-                    current = k
-                    spent_so_far = int(st)
-                if missing(k):
-                    out_acc.append(True)
-                    out_spent.append(0)
-                    continue
-                before = spent_so_far
-                ok = missing(b) or int(c) <= int(b) - before
-                if ok:
-                    spent_so_far += int(c)
-                out_acc.append(ok)
-                out_spent.append(before)
-            yield pd.DataFrame({seq: pdf[seq], "accepted": out_acc, "spent_before": out_spent})
-
-    schema = f"{seq} bigint, accepted boolean, spent_before bigint"
-    ran = prefix_by_key(rows, "_k", [seq], "_cost", "sum", "_before").withColumn(
-        "_spent", F.col("_stored") + F.coalesce(F.col("_before"), F.lit(0))
-    )
-    fits = F.col("_k").isNull() | F.col("_budget").isNull() | (F.col("_spent") + F.col("_cost") <= F.col("_budget"))
-    prefix = ran.filter(fits).select(
-        seq, F.lit(True).alias("accepted"), F.when(F.col("_k").isNull(), F.lit(0)).otherwise(F.col("_spent")).cast("bigint").alias("spent_before")
-    )
-    tail = ran.filter(~fits).select(seq, "_k", "_cost", "_budget", F.col("_spent").alias("_stored"))
-    return prefix.unionByName(_fold_layout(tail, "_k", seq).mapInPandas(fold, schema))
-
-
-def admit_bookings(
-    batch: DataFrame,
-    seq: str = "conference_id",
-    resource: str = "venue_id",
-    start: str = "start_date",
-    end: str = "end_date",
-    stored: DataFrame | None = None,
-) -> DataFrame:
-    """Accept bookings in ``seq`` order unless they meet a booking already accepted for the resource.
-
-    Inverted intervals are rejected as ``invalid_interval``; the rest as ``venue_taken`` when
-    they meet an accepted booking (closed intervals: sharing a day is a clash).  Rejected
-    bookings hold no dates.  ``stored`` (optional) holds bookings accepted earlier; a batch
-    row meeting one is rejected, except its own stored version (same ``seq``).
-    Returns (seq, accepted, rule).
-    """
-    valid = batch.filter(F.col(end) >= F.col(start))
-    invalid = batch.filter(~(F.col(end) >= F.col(start)) | F.col(end).isNull() | F.col(start).isNull()).select(
-        seq, F.lit(False).alias("accepted"), F.lit("invalid_interval").alias("rule")
-    )
-    pending = valid.select(seq, resource, start, end)
-    taken = None
-    if stored is not None:
-        taken = meets_any(pending, stored, seq, resource, start, end)
-        pending = pending.join(taken, seq, "left_anti")
-    pending = overlap_runs(pending.select(seq, resource, _epoch_day(start).alias("_s"), _epoch_day(end).alias("_e")), resource, seq)
-
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current = object()
-        starts: list[int] = []
-        ends: list[int] = []
-        for pdf in batches:
-            acc = []
-            keys = zip(pdf[resource].tolist(), pdf["_run"].tolist())
-            for k, s, e in zip(keys, pdf["_s"].tolist(), pdf["_e"].tolist()):
-                if k != current:
-                    current = k
-                    starts, ends = [], []
-                i = bisect.bisect_right(starts, e) - 1
-                clash = i >= 0 and ends[i] >= s
-                if not clash:
-                    j = bisect.bisect_left(starts, s)
-                    starts.insert(j, s)
-                    ends.insert(j, e)
-                acc.append(not clash)
-            yield pd.DataFrame({seq: pdf[seq], "accepted": acc})
-
-    folded = _fold_layout(pending, [resource, "_run"], seq).mapInPandas(fold, f"{seq} bigint, accepted boolean").select(
-        seq, "accepted", F.when(F.col("accepted"), F.lit(None)).otherwise(F.lit("venue_taken")).alias("rule")
-    )
-    out = folded.unionByName(invalid)
-    if taken is not None:
-        out = out.unionByName(taken.select(seq, F.lit(False).alias("accepted"), F.lit("venue_taken").alias("rule")))
-    return out
-
-
-def derive_hosting(
-    batch: DataFrame,
-    seq: str = "conference_id",
-    resource: str = "venue_id",
-    start: str = "start_date",
-    end: str = "end_date",
-    latest: DataFrame | None = None,
-) -> DataFrame:
-    """Link each row to its resource when it starts strictly after the latest linked end there.
-
-    Rows arrive in ``seq`` order; unlinked rows do not move the latest end, and inverted
-    intervals are never linked.  ``latest`` (optional) has (resource, latest_end) from links
-    stored earlier.  Returns (seq, resource, linked).
-    """
-    valid = batch.filter(F.col(end) >= F.col(start)).select(seq, resource, start, end)
-    invalid = batch.filter(~(F.col(end) >= F.col(start)) | F.col(end).isNull() | F.col(start).isNull()).select(
-        seq, resource, F.lit(False).alias("linked")
-    )
-    if latest is not None:
-        valid = valid.join(latest.select(resource, F.col("latest_end").alias("_latest")), resource, "left")
-    else:
-        valid = valid.withColumn("_latest", F.lit(None).cast("date"))
-    valid = valid.select(seq, resource, _epoch_day(start).alias("_s"), _epoch_day(end).alias("_e"), _epoch_day("_latest").alias("_l"))
-
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current = object()
-        last_end = None
-        for pdf in batches:
-            stored_days = [None if pd.isna(x) else int(x) for x in pdf["_l"].tolist()]
-            linked = []
-            for k, s, e, st in zip(pdf[resource].tolist(), pdf["_s"].tolist(), pdf["_e"].tolist(), stored_days):
-                if k != current:
-                    current = k
-                    last_end = st
-                ok = last_end is None or s > last_end
-                if ok:
-                    last_end = e if last_end is None else max(last_end, e)
-                linked.append(ok)
-            yield pd.DataFrame({seq: pdf[seq], resource: pdf[resource], "linked": linked})
-
-    folded = _fold_layout(valid, resource, seq).mapInPandas(fold, f"{seq} bigint, {resource} bigint, linked boolean")
-    return folded.unionByName(invalid)
-
-
 # Days from 0001-01-01 to 1970-01-01, and from there to the end of 9999.
 _FIRST_DAY, _LAST_DAY = 719162, 2932896
 
@@ -244,12 +41,13 @@ def move_bookings(
     ``requests`` has ``seq``, ``key``, start_date and end_date, and each names a row of ``stored``
     and has its dates in order.  A request is refused when its closed interval shares a day with
     the current dates of another booking of the same resource.  Current dates are those of the
-    latest accepted request, else the stored ones; inverted stored dates hold no day.
+    latest accepted request, else the stored ones; inverted stored dates hold no day.  A booking
+    without a resource meets no other.
 
     The stored bookings reach the fold as one row per resource and day on which their number
     changes, so a crowded resource costs no more than its calendar.
     """
-    days = stored.select(key, resource, _epoch_day("start_date").alias("_os"), _epoch_day("end_date").alias("_oe"))
+    days = stored.where(F.col(resource).isNotNull()).select(key, resource, epoch_day("start_date").alias("_os"), epoch_day("end_date").alias("_oe"))
     held = days.where("_oe >= _os")
     changes = held.select(resource, F.col("_os").alias("_s"), F.lit(1).alias("_n")).unionAll(
         held.select(resource, F.col("_oe") + 1, F.lit(-1))
@@ -258,7 +56,7 @@ def move_bookings(
         resource, F.lit(0).alias("_asked"), F.col("_s").cast("bigint").alias(seq), F.lit(0).cast("bigint").alias(key),
         "_s", F.lit(0).alias("_e"), F.lit(0).alias("_os"), F.lit(0).alias("_oe"), "_n",
     )
-    wanted = requests.select(seq, key, _epoch_day("start_date").alias("_s"), _epoch_day("end_date").alias("_e")).join(days, key)
+    wanted = requests.select(seq, key, epoch_day("start_date").alias("_s"), epoch_day("end_date").alias("_e")).join(days, key)
     wanted = wanted.select(resource, F.lit(1).alias("_asked"), seq, key, "_s", "_e", "_os", "_oe", F.lit(0).cast("bigint").alias("_n"))
 
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -290,7 +88,8 @@ def move_bookings(
             yield pd.DataFrame({seq: pd.Series(seqs, dtype="int64"), "accepted": pd.Series(accepted, dtype="bool")})
 
     rows = changes.unionByName(wanted).repartition(resource).sortWithinPartitions(resource, "_asked", seq)
-    return rows.mapInPandas(fold, f"{seq} bigint, accepted boolean")
+    free = requests.join(stored.where(F.col(resource).isNull()).select(key), key, "left_semi").select(seq, F.lit(True).alias("accepted"))
+    return rows.mapInPandas(fold, f"{seq} bigint, accepted boolean").unionByName(free)
 
 
 def next_free_dates(refused: DataFrame, admitted: DataFrame, key: str = "conference_id", resource: str = "venue_id") -> DataFrame:
@@ -303,8 +102,8 @@ def next_free_dates(refused: DataFrame, admitted: DataFrame, key: str = "confere
     """
     following = F.lead("start_date").over(Window.partitionBy(resource).orderBy("start_date"))
     room = F.coalesce(F.datediff(following, "end_date") - 1, F.lit(2 * _LAST_DAY))
-    gaps = admitted.select(resource, F.lit(None).cast("bigint").alias(key), (_epoch_day("end_date") + 1).alias("_s"), room.alias("_n"))
-    wanted = refused.select(resource, key, _epoch_day("start_date").alias("_s"), (F.datediff("end_date", "start_date") + 1).alias("_n"))
+    gaps = admitted.select(resource, F.lit(None).cast("bigint").alias(key), (epoch_day("end_date") + 1).alias("_s"), room.alias("_n"))
+    wanted = refused.select(resource, key, epoch_day("start_date").alias("_s"), (F.datediff("end_date", "start_date") + 1).alias("_n"))
     rows = gaps.where("_n > 0").unionByName(wanted).select(
         resource, F.col(key).isNull().alias("_gap"), F.coalesce(key, F.lit(0)).alias(key), "_s", "_n", (-F.col("_s")).alias("_back")
     )

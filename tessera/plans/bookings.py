@@ -1,7 +1,7 @@
 """Booking, budget, hosting and registration jobs.
 
 The admission rules walk conferences in arrival order (ascending ``conference_id``) from an
-empty store; the folds behind them are in :mod:`tessera.operators.folds`.
+empty store; they are in :mod:`tessera.operators.admission` and :mod:`tessera.operators.hosting`.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import folds
+from tessera.operators import admission, hosting
 from tessera.operators import keys as K
 from tessera.operators import rules as T
 from tessera.plans._run import Run, tables
@@ -41,7 +41,7 @@ def venue_utilization(spark: SparkSession, root: str) -> DataFrame:
 def admit_bookings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Admit bookings in arrival order, rejecting those meeting an admitted booking at the venue."""
     c = tables(spark, root, "conference")["conference"]
-    decided = folds.admit_bookings(c)
+    decided = admission.admit_bookings(c)
     run = Run(spark, "admit_bookings", out)
     result = run.result(decided.select("conference_id", "accepted", "rule"))
     run.snapshot("conference", c.join(result.filter("accepted").select("conference_id"), "conference_id", "left_semi"))
@@ -53,14 +53,14 @@ def admit_within_budget(spark: SparkSession, root: str) -> DataFrame:
     """Admit conferences in arrival order while the funder's remaining budget covers the cost."""
     t = tables(spark, root, "conference", "funder")
     candidates = t["conference"].filter(F.col("cost").isNotNull() & (F.col("cost") >= 0))
-    return folds.admit_within_budget(candidates, t["funder"]).select("conference_id", "accepted", "spent_before")
+    return admission.admit_within_budget(candidates, t["funder"]).select("conference_id", "accepted", "spent_before")
 
 
 def derive_hosting(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Derive hosting links for conferences arriving in order, from no links."""
     c = tables(spark, root, "conference")["conference"]
     run = Run(spark, "derive_hosting", out)
-    result = run.result(folds.derive_hosting(c).select("conference_id", "venue_id", "linked"))
+    result = run.result(hosting.derive_hosting(c).select("conference_id", "venue_id", "linked"))
     run.snapshot("hosting", result.filter("linked").select("conference_id", "venue_id"))
     return result
 

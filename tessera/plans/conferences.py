@@ -10,10 +10,8 @@ Rows are judged in arrival order (ascending ``conference_id``) against what is a
 4. accepted rows get a hosting link to their main venue when they start after the latest
    linked conference there ends.
 
-The budget and venue gates are separate stages keyed by funder and by venue, so each runs as
-its own distributed fold.  A row the venue gate rejects has already passed the budget gate,
-so within one batch its cost still counts against later rows of its funder; from the next
-batch on, spending is recomputed from accepted rows only.
+Budget and dates are decided together: a refused request spends nothing and holds no dates, so the
+same requests get the same answers however they are split into batches.
 """
 
 from __future__ import annotations
@@ -23,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import text_length
 from tessera.model import TABLES
-from tessera.operators import folds
+from tessera.operators import admission, hosting
 from tessera.operators import ingest as G
 from tessera.plans._run import Run, tables
 
@@ -80,10 +78,8 @@ def guard_conferences(
         spent = stored.filter(F.col("funder").isNotNull()).groupBy("funder").agg(
             F.sum(F.coalesce(F.col("cost"), F.lit(0))).cast("bigint").alias("spent")
         )
-    budget = folds.admit_within_budget(valid, funder, spent=spent).select("conference_id", F.col("accepted").alias("_budget_ok"))
-    passed = valid.join(budget.filter("_budget_ok"), "conference_id", "left_semi")
-    venue_gate = folds.admit_bookings(passed, stored=stored).select("conference_id", F.col("accepted").alias("_venue_ok"))
-    admitted = passed.join(venue_gate.filter("_venue_ok"), "conference_id", "left_semi")
+    gated = admission.admit_requests(valid, funder, spent, stored)
+    decided = valid.join(gated, "conference_id").checkpoint()
     latest = None
     if stored is not None and stored_links is not None:
         latest = (
@@ -91,16 +87,10 @@ def guard_conferences(
             .groupBy("venue_id")
             .agg(F.max("end_date").alias("latest_end"))
         )
-    links = folds.derive_hosting(admitted, latest=latest).select("conference_id", "linked")
-    decided = valid.join(budget, "conference_id", "left").join(venue_gate, "conference_id", "left").join(links, "conference_id", "left")
-    rule = F.when(~F.col("_budget_ok"), F.lit("over_budget")).when(~F.coalesce(F.col("_venue_ok"), F.lit(False)), F.lit("venue_taken"))
+    links = hosting.derive_hosting(decided.where("accepted"), latest=latest).select("conference_id", "linked")
     rest = [c for c in batch.columns if c != "conference_id"]
-    gated = decided.select(
-        "conference_id",
-        rule.isNull().alias("accepted"),
-        rule.alias(G.RULE),
-        F.coalesce(F.col("linked"), F.lit(False)).alias("linked"),
-        *rest,
+    gated = decided.join(links, "conference_id", "left").select(
+        "conference_id", "accepted", G.RULE, F.coalesce(F.col("linked"), F.lit(False)).alias("linked"), *rest
     )
     refused = failed.select("conference_id", F.lit(False).alias("accepted"), G.RULE, F.lit(False).alias("linked"), *rest)
     return gated.unionByName(refused)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.operators import folds
+from tessera.operators import admission, folds
 from tessera.operators.ingest import typed_time
 from tessera.plans._run import Run, tables
 
@@ -81,5 +81,5 @@ def suggest_free_dates(spark: SparkSession, root: str, out: str | None = None) -
     """For each booking refused because its venue is taken, the next dates that are free for as long."""
     booked = tables(spark, root, "conference")["conference"].select("conference_id", "venue_id", "start_date", "end_date")
     run = Run(spark, "suggest_free_dates", out)
-    decided = run.result(folds.admit_bookings(booked).join(booked, "conference_id"), "decided")
+    decided = run.result(admission.admit_bookings(booked).join(booked, "conference_id"), "decided")
     return folds.next_free_dates(decided.where("rule = 'venue_taken'"), decided.where("accepted"))

@@ -48,14 +48,13 @@ def sequential(root: str) -> dict[int, tuple]:
             budget = budgets.get(r["funder"])
             if budget is not None and r["cost"] > budget - spent.get(r["funder"], 0):
                 rule = "over_budget"
-            else:
-                spent[r["funder"]] = spent.get(r["funder"], 0) + r["cost"]
         if rule is None:
             clash = any(s <= r["end_date"] and e >= r["start_date"] for s, e in booked.get(r["venue_id"], []))
             if clash:
                 rule = "venue_taken"
             else:
                 booked.setdefault(r["venue_id"], []).append((r["start_date"], r["end_date"]))
+                spent[r["funder"]] = spent.get(r["funder"], 0) + r["cost"]
         linked = False
         if rule is None:
             prev = last_end.get(r["venue_id"])
@@ -109,14 +108,14 @@ def small_root() -> str:
         (1, "A", 60, d(2024, 1, 1), d(2024, 1, 3), 1),    # accepted, A has 40 left
         (2, "A", 50, d(2024, 2, 1), d(2024, 2, 2), 2),    # over budget
         (3, "A", 40, d(2024, 1, 3), d(2024, 1, 4), 1),    # fits exactly, but meets 1 on its last day
-        (4, "A", 40, d(2024, 3, 1), d(2024, 3, 1), 1),    # budget still holds 40 in this batch
+        (4, "A", 40, d(2024, 3, 1), d(2024, 3, 1), 1),    # 3 was refused and spent nothing
         (5, "B", 10**9, d(2024, 4, 1), d(2024, 4, 2), 2),  # NULL budget passes
         (6, "Z", 10**9, d(2024, 5, 1), d(2024, 5, 2), 2),  # unknown funder passes
         (7, "C", 0, d(2024, 6, 2), d(2024, 6, 1), 2),     # inverted interval
         (8, "C", -1, d(2024, 6, 1), d(2024, 6, 1), 2),    # negative cost
         (9, "C", 50, d(2024, 7, 1), d(2024, 7, 1), 9),    # unknown venue
         (10, "C", 50, d(2024, 5, 2), d(2024, 5, 5), 2),   # meets 6 on one day
-        (11, "C", 50, d(2024, 8, 1), d(2024, 8, 1), 2),   # 10 passed the budget gate first, so C is spent
+        (11, "C", 50, d(2024, 8, 1), d(2024, 8, 1), 2),   # 10 was refused, so C still has 50
     ]
     write("conference", [
         {"conference_id": i, "sponsor": None, "description": f"conference {i}", "funder": f, "cost": c,
@@ -134,9 +133,9 @@ def test_budget_and_venue_gates_on_small_rows(spark):
     assert got == sequential(root)
     assert got[2] == (False, "over_budget", False)
     assert got[3] == (False, "venue_taken", False)
-    assert got[4] == (False, "over_budget", False)
+    assert got[4] == (True, None, True)
     assert got[10] == (False, "venue_taken", False)
-    assert got[11] == (False, "over_budget", False)
+    assert got[11] == (True, None, True)
     assert got[5][0] and got[6][0] and got[1] == (True, None, True)
 
 
