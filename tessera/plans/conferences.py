@@ -16,6 +16,8 @@ same requests get the same answers however they are split into batches.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,8 +30,22 @@ from tessera.plans._run import Run, tables
 CONFERENCE = TABLES["conference"]
 
 
+@dataclass(frozen=True)
+class Stored:
+    """What earlier batches left behind, as far as it matters to a new one.
+
+    ``ids`` has conference_id, ``spent`` (funder, spent), ``bookings`` (conference_id, venue_id,
+    start_date, end_date) and ``latest`` (venue_id, latest_end), the last end among linked conferences.
+    """
+
+    ids: DataFrame
+    spent: DataFrame
+    bookings: DataFrame
+    latest: DataFrame
+
+
 def judge_conferences(batch: DataFrame, venue: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """Batch rows with the first failed row rule in ``rule`` (NULL when all pass)."""
+    """Batch rows with the first failed row rule in ``rule`` (NULL when all pass); ``stored`` has taken ids."""
     c = G.with_parent_flag(batch, "venue_id", venue, "venue_id", "_venue")
     if stored is not None:
         c = G.with_parent_flag(c, "conference_id", stored, "conference_id", "_stored")
@@ -56,38 +72,19 @@ def judge_conferences(batch: DataFrame, venue: DataFrame, stored: DataFrame | No
     return judged.select(*batch.columns, G.RULE)
 
 
-def guard_conferences(
-    batch: DataFrame,
-    funder: DataFrame,
-    venue: DataFrame,
-    stored: DataFrame | None = None,
-    stored_links: DataFrame | None = None,
-) -> DataFrame:
+def guard_conferences(batch: DataFrame, funder: DataFrame, venue: DataFrame, stored: Stored | None = None) -> DataFrame:
     """Decide every batch row: (conference_id, accepted, rule, linked, then the row's columns).
 
-    ``stored`` holds conferences accepted earlier, ``stored_links`` their hosting links.
     Of several valid rows with one id, the first by the whole row is decided and the others are
     ``primary_key``; a row that fails a row rule does not stand in the way of a corrected one.
     """
-    judged = judge_conferences(batch, venue, stored)
+    judged = judge_conferences(batch, venue, stored and stored.ids)
     valid, failed = G.split_by_rule(judged)
     valid, repeats = G.keep_first(valid, ["conference_id"], [c for c in batch.columns if c != "conference_id"])
     failed = failed.unionByName(repeats.withColumn(G.RULE, F.lit("primary_key")))
-    spent = None
-    if stored is not None:
-        spent = stored.filter(F.col("funder").isNotNull()).groupBy("funder").agg(
-            F.sum(F.coalesce(F.col("cost"), F.lit(0))).cast("bigint").alias("spent")
-        )
-    gated = admission.admit_requests(valid, funder, spent, stored)
+    gated = admission.admit_requests(valid, funder, stored and stored.spent, stored and stored.bookings)
     decided = valid.join(gated, "conference_id").checkpoint()
-    latest = None
-    if stored is not None and stored_links is not None:
-        latest = (
-            stored_links.join(stored.select("conference_id", "end_date"), "conference_id")
-            .groupBy("venue_id")
-            .agg(F.max("end_date").alias("latest_end"))
-        )
-    links = hosting.derive_hosting(decided.where("accepted"), latest=latest).select("conference_id", "linked")
+    links = hosting.derive_hosting(decided.where("accepted"), latest=stored and stored.latest).select("conference_id", "linked")
     rest = [c for c in batch.columns if c != "conference_id"]
     gated = decided.join(links, "conference_id", "left").select(
         "conference_id", "accepted", G.RULE, F.coalesce(F.col("linked"), F.lit(False)).alias("linked"), *rest

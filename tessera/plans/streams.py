@@ -19,11 +19,14 @@ from pyspark.sql import functions as F
 
 from tessera.operators import ingest as G
 from tessera.plans._run import Run, tables
-from tessera.plans.conferences import guard_conferences
+from tessera.plans.conferences import Stored, guard_conferences
 from tessera.plans.ingest import judge_admissions, typed_admissions
 from tessera.streaming import BatchFolders, run_until_caught_up, table_stream, use_rocksdb_state
 
 
+SALTS = 16
+
+
 def _complete_to_folders(run: Run, name: str, frame: DataFrame, transform=None) -> BatchFolders:
     """Run ``frame`` (an aggregation) in complete mode; each micro-batch writes the whole result."""
     folders = BatchFolders(run.spark, f"{run.dir}/{name}")
@@ -36,6 +39,17 @@ def _complete_to_folders(run: Run, name: str, frame: DataFrame, transform=None)
     return folders
 
 
+def _with_session(admissions: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Join arriving admissions to their sessions, spreading each session over ``SALTS`` partitions.
+
+    Skewed joins are not split at run time in a stream, so every session is there once per salt, and
+    an admission takes its salt from its participant.
+    """
+    salted = sessions.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salt = F.pmod(F.xxhash64("participant_id"), F.lit(SALTS)).cast("int")
+    return admissions.withColumn("_salt", salt).join(salted, ["session_id", "_salt"]).drop("_salt")
+
+
 def stream_distinct_participants(
     spark: SparkSession, root: str, out: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -45,8 +59,7 @@ def stream_distinct_participants(
     run = Run(spark, "stream_distinct_participants", out)
     admissions = table_stream(spark, root, "admission", max_files_per_trigger)
     pairs = (
-        admissions.select("session_id", "participant_id")
-        .join(t["conf_session"].select("session_id", "conference_id"), "session_id")
+        _with_session(admissions.select("session_id", "participant_id"), t["conf_session"].select("session_id", "conference_id"))
         .select("conference_id", "participant_id")
         .dropDuplicates(["conference_id", "participant_id"])
     )
@@ -72,9 +85,9 @@ def stream_daily_attendance(
     t = tables(spark, root, "conf_session")
     run = Run(spark, "stream_daily_attendance", out)
     admissions = table_stream(spark, root, "admission", max_files_per_trigger)
+    sessions = t["conf_session"].select("session_id", "conference_id", F.col("session_date").alias("day"))
     facts = (
-        admissions.select("session_id", "participant_id")
-        .join(t["conf_session"].select("session_id", "conference_id", F.col("session_date").alias("day")), "session_id")
+        _with_session(admissions.select("session_id", "participant_id"), sessions)
         .select(
             "conference_id",
             "day",
@@ -168,36 +181,75 @@ def stream_admission_ingest(
     return run.result(fresh=True, df=typed_admissions(final))
 
 
-_DECISION = (
-    "conference_id bigint, accepted boolean, rule string, linked boolean, sponsor string, description string, "
-    "funder string, cost bigint, start_date date, end_date date, venue_id bigint, requested_at timestamp_ntz"
+_CONFERENCE = (
+    "conference_id bigint, sponsor string, description string, funder string, cost bigint, start_date date, end_date date, "
+    "venue_id bigint, requested_at timestamp_ntz"
 )
+_DECISION = f"accepted boolean, rule string, linked boolean, {_CONFERENCE}"
+_DECISION_COLUMNS = [column.split()[0] for column in _DECISION.split(", ")]
+_CALENDAR = "conference_id bigint, venue_id bigint, start_date date, end_date date, month int"
+_ID_RANGE = 100_000
+
+
+def _months(df: DataFrame) -> DataFrame:
+    """One row per row of ``df`` and month that its dates touch."""
+    first, last = (F.year(c) * 12 + F.month(c) for c in ("start_date", "end_date"))
+    return df.where("end_date >= start_date").withColumn("month", F.explode(F.sequence(first, last)))
 
 
 def stream_conference_ingest(
     spark: SparkSession, root: str, out: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Guarded conference ingest over requests arriving as files.
-
-    Each micro-batch is judged against the conferences and hosting links accepted by the
-    earlier micro-batches, which are read back from their folders: spending per funder,
-    bookings per venue and the latest linked end per venue all come from accepted rows only.
-    The decisions of a micro-batch are written once; a replay finds them and writes nothing.
+    """Guarded conference ingest over requests arriving as files; returns the decisions.
+
+    Requests arrive in the order of their files' modification times, and within a micro-batch in id
+    order.  Each micro-batch writes its decisions once, and from them the accepted conferences, the
+    quarantine and the hosting links.  What later ones need is kept so that they read no more of it as
+    batches go by: the money spent per funder and the latest linked end per venue as whole small tables,
+    bookings by month and ids by range, of which a batch reads only those that its requests touch.  A
+    replayed micro-batch finds what is written and adds the rest.
     """
     t = tables(spark, root, "funder", "venue")
     run = Run(spark, "stream_conference_ingest", out)
-    decisions = BatchFolders(spark, f"{run.dir}/decisions")
-    columns = [c.split(" ")[0] for c in _DECISION.split(", ")]
+    names = ("decisions", "conference", "quarantine", "hosting", "spent", "latest", "calendar", "ids")
+    folders = {name: BatchFolders(spark, f"{run.dir}/{name}") for name in names}
+
+    def newest(name: str, schema: str, batch_id: int) -> DataFrame:
+        earlier = folders[name].finished(before=batch_id)
+        return spark.read.schema(schema).parquet(earlier[-1][1]) if earlier else spark.createDataFrame([], schema)
+
+    def touched(name: str, schema: str, column: str, wanted: DataFrame, batch_id: int) -> DataFrame:
+        values = [row[0] for row in wanted.select(column).distinct().collect()]
+        return folders[name].read_all(schema, before=batch_id).where(F.col(column).isin(values)).drop(column)
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        if decisions.done(batch_id):
-            return
-        earlier = decisions.read_all(_DECISION, before=batch_id)
-        stored = earlier.filter("accepted").select(*[c for c in columns if c not in ("accepted", "rule", "linked")])
-        links = earlier.filter("linked").select("conference_id", "venue_id")
-        decided = guard_conferences(df, t["funder"], t["venue"], stored, links)
-        decisions.write(decided.select(*columns), batch_id)
+        spent = newest("spent", "funder string, spent bigint", batch_id)
+        latest = newest("latest", "venue_id bigint, latest_end date", batch_id)
+        if not folders["decisions"].done(batch_id):
+            id_range = F.floor(F.col("conference_id") / _ID_RANGE).alias("id_range")
+            ids = touched("ids", "conference_id bigint, id_range bigint", "id_range", df.select(id_range), batch_id)
+            bookings = touched("calendar", _CALENDAR, "month", _months(df), batch_id).distinct()
+            decided = guard_conferences(df, t["funder"], t["venue"], Stored(ids, spent, bookings, latest))
+            folders["decisions"].write(decided.select(*_DECISION_COLUMNS), batch_id)
+        decided = spark.read.schema(_DECISION).parquet(folders["decisions"].done(batch_id))
+        accepted = decided.where("accepted").drop("accepted", "rule", "linked")
+        linked = decided.where("linked")
+        costs = accepted.where("funder IS NOT NULL").select("funder", F.col("cost").alias("spent"))
+        ends = linked.select("venue_id", F.col("end_date").alias("latest_end"))
+        ranged = accepted.select("conference_id", F.floor(F.col("conference_id") / _ID_RANGE).alias("id_range"))
+        outputs = {
+            "conference": (accepted, ()),
+            "quarantine": (decided.where("NOT accepted").drop("accepted", "linked"), ("rule",)),
+            "hosting": (linked.select("conference_id", "venue_id"), ()),
+            "spent": (spent.union(costs).groupBy("funder").agg(F.sum("spent").alias("spent")), ()),
+            "latest": (latest.union(ends).groupBy("venue_id").agg(F.max("latest_end").alias("latest_end")), ()),
+            "calendar": (_months(accepted).select("conference_id", "venue_id", "start_date", "end_date", "month"), ("month",)),
+            "ids": (ranged, ("id_range",)),
+        }
+        for name, (rows, partitions) in outputs.items():
+            if not folders[name].done(batch_id):
+                folders[name].write(rows, batch_id, partitions)
 
     writer = table_stream(spark, root, "conference", max_files_per_trigger).writeStream.foreachBatch(sink)
     run_until_caught_up(writer, f"{run.dir}/checkpoint/conference")
-    return run.result(fresh=True, df=decisions.read_all(_DECISION).select("conference_id", "accepted", "rule", "linked"))
+    return run.result(fresh=True, df=folders["decisions"].read_all(_DECISION).select("conference_id", "accepted", "rule", "linked"))

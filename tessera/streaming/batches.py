@@ -40,7 +40,7 @@ class BatchFolders:
                 return f"{base}/{name}"
         return None
 
-    def write(self, df: DataFrame, batch_id: int) -> str:
+    def write(self, df: DataFrame, batch_id: int, partition_by: tuple[str, ...] = ()) -> str:
         """Write ``df`` as the output of ``batch_id`` unless a finished attempt exists.
 
         A replayed batch is still run to the end through the ``noop`` sink, which writes
@@ -51,7 +51,7 @@ class BatchFolders:
             df.write.format("noop").mode("overwrite").save()
             return found
         path = f"{self.root}/batch={batch_id}/attempt={uuid.uuid4().hex[:12]}"
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
         return path
 
     def finished(self, before: int | None = None) -> list[tuple[int, str]]:
@@ -75,4 +75,5 @@ class BatchFolders:
         paths = [p for _, p in self.finished(before)]
         if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        found = self.spark.read.schema(schema).option("basePath", self.root).parquet(*paths)
+        return found.drop("batch", "attempt")

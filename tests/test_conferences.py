@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import tempfile
 
@@ -72,6 +73,13 @@ def test_batch_ingest_matches_sequential_model(spark, folder):
     assert got == sequential(root)
 
 
+def land(rows: pa.Table, root: str, i: int) -> None:
+    """Write file ``i`` of the conference table, a minute younger than the one before: files are read by age."""
+    path = os.path.join(root, "conference.parquet", f"part-{i}.parquet")
+    pq.write_table(rows, path)
+    os.utime(path, (1_700_000_000 + 60 * i,) * 2)
+
+
 def test_stream_ingest_matches_batch_decisions(spark):
     """Spread over micro-batches, the decisions equal the batch run's decisions."""
     source = data_dir("sf0.1")
@@ -82,7 +90,7 @@ def test_stream_ingest_matches_batch_decisions(spark):
     os.makedirs(os.path.join(root, "conference.parquet"))
     step = -(-table.num_rows // 3)
     for i in range(3):
-        pq.write_table(table.slice(i * step, step), os.path.join(root, "conference.parquet", f"part-{i}.parquet"))
+        land(table.slice(i * step, step), root, i)
     streamed = {r["conference_id"]: (r["accepted"], r["rule"], r["linked"]) for r in S.stream_conference_ingest(spark, root, max_files_per_trigger=1).collect()}
     batch = {r["conference_id"]: (r["accepted"], r["rule"], r["linked"]) for r in C.ingest_conference_batch(spark, root).collect()}
     assert set(streamed) == set(batch)
@@ -151,16 +159,27 @@ def test_stream_ingest_survives_restart_and_replay(spark):
     step = -(-table.num_rows // 3)
     out = os.path.join(tempfile.mkdtemp(prefix="tessera-conf-restart-out-"), "run")
 
-    def land(i):
-        pq.write_table(table.slice(i * step, step), os.path.join(root, "conference.parquet", f"part-{i}.parquet"))
+    def arrive(i):
+        land(table.slice(i * step, step), root, i)
 
-    land(0)
-    land(1)
+    arrive(0)
+    arrive(1)
     S.stream_conference_ingest(spark, root, out=out, max_files_per_trigger=1)
-    land(2)
+    arrive(2)
     S.stream_conference_ingest(spark, root, out=out, max_files_per_trigger=1)
     drop_last_commit(out)
     result = S.stream_conference_ingest(spark, root, out=out, max_files_per_trigger=1)
     streamed = {r["conference_id"]: (r["accepted"], r["rule"], r["linked"]) for r in result.collect()}
     assert len(streamed) == result.count() == table.num_rows
     assert streamed == sequential(source)
+
+    def written(name):
+        paths = glob.glob(os.path.join(out, name, "batch=*", "attempt=*", "**", "*.parquet"), recursive=True)
+        return [row for path in paths for row in pq.ParquetFile(path).read().to_pylist()]
+
+    decided = sequential(source)
+    rows = {r["conference_id"]: r for r in table.to_pylist()}
+    assert sorted(r["conference_id"] for r in written("conference")) == sorted(i for i, d in decided.items() if d[0])
+    assert sorted(r["conference_id"] for r in written("quarantine")) == sorted(i for i, d in decided.items() if not d[0])
+    links = [(r["conference_id"], r["venue_id"]) for r in written("hosting")]
+    assert sorted(links) == sorted((i, rows[i]["venue_id"]) for i, d in decided.items() if d[2])
