@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions import text_length
+from tessera.session import checkpoint_dir
 
 RULE = "rule"
 
@@ -121,7 +122,8 @@ def guard_table(
         missing.append(F.col(column).isNotNull() & ~F.col(flag))
     if missing:
         failures.append(("foreign_key", _any(missing)))
-    judged = first_failing(flagged, failures).select(*df.columns, RULE)
+    checkpoint_dir(df.sparkSession)
+    judged = first_failing(flagged, failures).select(*df.columns, RULE).checkpoint()
     valid, failed = split_by_rule(judged)
     accepted, repeats = keep_first(valid, key, [c for c in df.columns if c not in key])
     failed = failed.unionByName(repeats.withColumn(RULE, F.lit("primary_key")))

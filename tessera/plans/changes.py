@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tessera.functions import folded_text
-from tessera.operators import folds
+from tessera.functions import folded_text, text_length
+from tessera.operators import admission, folds, hosting
 from tessera.operators import ingest as G
+from tessera.operators import keys as K
 from tessera.plans._run import Run, tables
+from tessera.sources import load_typed
 
-_WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
-_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-
-
-def _read_as(column: str, pattern: str, kind: str) -> Column:
-    """The text as ``kind`` when it has the pattern between spaces and names a value, else NULL."""
-    text = F.trim(F.col(column))
-    return F.when(text.rlike(pattern), text.try_cast(kind))
+FORM = {
+    "form_id": T.LongType(), "sponsor": T.StringType(), "description": T.StringType(), "funder": T.StringType(), "cost": T.LongType(),
+    "start_date": T.DateType(), "end_date": T.DateType(), "venue_id": T.LongType(),
+}
+# How people write numbers and dates in forms, and nothing that Spark's casts accept beyond that.
+WRITTEN = {T.LongType: r"^[+-]?[0-9]+\z", T.DateType: r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"}
 
 
 def load_booking_forms(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -27,18 +28,53 @@ def load_booking_forms(spark: SparkSession, root: str, out: str | None = None) -
     their original text.
     """
     form = tables(spark, root, "booking_form")["booking_form"]
-    typed = {
-        "cost": _read_as("cost", _WHOLE_NUMBER, "bigint"), "start_date": _read_as("start_date", _DATE, "date"),
-        "end_date": _read_as("end_date", _DATE, "date"), "venue_id": _read_as("venue_id", _WHOLE_NUMBER, "bigint"),
-    }
-    bad = [F.when(F.col(c).isNotNull() & typed[c].isNull(), F.lit(c)) for c in form.columns if c in typed]
-    judged = form.withColumn("bad_fields", F.array_compact(F.array(*bad)))
-    columns = [typed[c].alias(c) if c in typed else F.col(c) for c in ("form_id", "sponsor", "description", "funder", *typed)]
     run = Run(spark, "load_booking_forms", out)
-    result = run.result(judged.select(*columns, "bad_fields"))
-    run.snapshot("booking_form", result.where("size(bad_fields) = 0").drop("bad_fields"))
-    run.quarantine("booking_form", judged.where("size(bad_fields) > 0").withColumn(G.RULE, F.lit("bad_type")))
-    return result
+    result = run.result(load_typed(form, FORM, WRITTEN))
+    run.snapshot("booking_form", result.where("size(bad_fields) = 0").drop("bad_fields", "original"))
+    bad = result.where("size(bad_fields) > 0").select("original.*", "bad_fields", F.lit("bad_type").alias(G.RULE))
+    run.quarantine("booking_form", bad)
+    return result.drop("original")
+
+
+def book_conferences_from_forms(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Book conferences from forms in order of arrival, next to those already stored.
+
+    Rules, first failure wins: ``bad_value`` (text that does not fit its type), ``not_null`` (all but
+    the sponsor), ``max_length``, ``range`` (negative cost), ``invalid_interval``, ``foreign_key``
+    (unknown venue), ``over_budget``, ``venue_taken``.  Accepted forms get conference ids after the
+    highest stored one.  Writes the conferences and hosting links with the new ones, and the refused
+    forms with their original text and rule.
+    """
+    t = tables(spark, root, "booking_form", "conference", "venue", "funder", "hosting")
+    run = Run(spark, "book_conferences_from_forms", out)
+    stored, texts = t["conference"], {"sponsor": 30, "funder": 30, "description": 100}
+    forms = G.with_parent_flag(load_typed(t["booking_form"], FORM, WRITTEN), "venue_id", t["venue"], "venue_id", "_venue")
+    judged = run.result(G.first_failing(forms, [
+        ("bad_value", F.size("bad_fields") > 0),
+        ("not_null", F.greatest(*[F.col(c).isNull() for c in FORM if c != "sponsor"])),
+        ("max_length", F.greatest(*[F.coalesce(text_length(c) > limit, F.lit(False)) for c, limit in texts.items()])),
+        ("range", F.col("cost") < 0),
+        ("invalid_interval", F.col("end_date") < F.col("start_date")),
+        ("foreign_key", ~F.col("_venue")),
+    ]).drop("_venue", "bad_fields"), "judged")
+
+    # Requests are told apart from stored bookings by ids beyond all of theirs.
+    top = stored.agg(F.coalesce(F.max("conference_id"), F.lit(0))).first()[0]
+    first = F.coalesce(judged.agg(F.min("form_id")).scalar(), F.lit(0))
+    asked = judged.where(F.col(G.RULE).isNull()).withColumn("conference_id", F.col("form_id") - first + 1 + top)
+    spent = stored.where("cost >= 0 AND funder IS NOT NULL").groupBy("funder").agg(F.sum("cost").alias("spent"))
+    gated = admission.admit_requests(asked.drop(G.RULE), t["funder"], spent, stored)
+    gated = gated.join(asked.select("conference_id", "form_id"), "conference_id").select("form_id", F.col(G.RULE).alias("_gate"))
+    decided = run.result(judged.join(gated, "form_id", "left").withColumn(G.RULE, F.coalesce(G.RULE, "_gate")).drop("_gate"), "decided")
+
+    new = run.result(K.assign_keys(decided.where(F.col(G.RULE).isNull()), ["form_id"], "conference_id", after=top), "booked")
+    run.snapshot("conference", stored.unionByName(new.select(*[c for c in stored.columns if c in new.columns]), allowMissingColumns=True))
+    ends = t["hosting"].join(stored.select("conference_id", "end_date"), "conference_id").groupBy("venue_id").agg(F.max("end_date").alias("latest_end"))
+    links = hosting.derive_hosting(new, latest=ends).where("linked").select("conference_id", "venue_id")
+    run.snapshot("hosting", t["hosting"].unionByName(links))
+    run.quarantine("booking_form", decided.where(F.col(G.RULE).isNotNull()).select("original.*", G.RULE))
+    ids = new.select("form_id", "conference_id")
+    return run.result(decided.join(ids, "form_id", "left").select("form_id", F.col(G.RULE).isNull().alias("accepted"), G.RULE, "conference_id"))
 
 
 def reschedule_conferences(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -4,6 +4,9 @@ Tables are judged parents first.  A child row must name a row of its parent's *c
 snapshot, so a row refused anywhere takes every row that depends on it into the quarantine
 (a session of a refused conference, the talks of that session, ...).  Each clean table is
 written and read back before its children are judged, which also cuts the lineage.
+
+Conferences that pass are then taken in id order, as if they were being booked: those that their
+funder cannot pay, or whose venue is taken, go to the quarantine too.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.model import COMMITTEE_KINDS, LOAD_ORDER, RANGES, REFERENCES, TABLES
+from tessera.operators import admission
 from tessera.operators import ingest as G
 from tessera.plans._run import Run, tables
 
@@ -60,6 +64,10 @@ def build_clean_snapshot(spark: SparkSession, root: str, out: str | None = None,
             parents=parents,
             unique=UNIQUE.get(name, ()),
         )
+        if name == "conference":
+            refused = admission.admit_requests(accepted, clean["funder"]).where("NOT accepted").select("conference_id", G.RULE)
+            rejected = rejected.unionByName(accepted.join(refused, "conference_id"))
+            accepted = accepted.join(refused, "conference_id", "left_anti")
         clean[name] = spark.read.parquet(run.snapshot(name, accepted))
         quarantined = spark.read.schema(rejected.schema).parquet(run.quarantine(name, rejected))
         counts.append(clean[name].agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), F.lit("clean").alias("outcome"), "rows"))

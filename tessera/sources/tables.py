@@ -7,7 +7,7 @@ schema merge, and Catalyst can still push filters and prune columns into the sca
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,30 +32,24 @@ def read_tables(spark: SparkSession, root: str, names: Iterable[str]) -> dict[st
     return {n: read_table(spark, root, n) for n in names}
 
 
-def load_typed(raw: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
-    """Coerce a table's raw text literals to its declared types.
+def load_typed(raw: DataFrame, types: Mapping[str, T.DataType], patterns: Mapping[type, str] | None = None) -> DataFrame:
+    """Read text fields as their types: the columns of ``types``, ``bad_fields`` and ``original``.
 
-    ``raw`` holds the table's columns as strings (as they arrive from a text export); nested
-    columns, which a flat export cannot carry as text, must arrive typed and pass through.  A
-    value that does not read as its declared type is a failure; NULL stays NULL.  Returns
-    (typed rows with the declared schema, rejected raw rows with ``rule`` = ``bad_type`` and
-    ``column_name`` = the first column that failed).  Casting runs in the JVM with
+    ``raw`` holds the columns as text, as they arrive from an export or a form; text and nested
+    columns pass through.  A value that does not read as its type becomes NULL and is named in
+    ``bad_fields``, in column order; NULL is not bad.  ``patterns`` may name a regular expression per
+    type that the text must match once spaces around it are removed; without one, whatever Spark's
+    cast accepts is read.  ``original`` has the row as it came.  Casting runs in the JVM with
     ``try_cast``, so it stays inside whole-stage code generation.
     """
-    table = TABLES[name]
-    typed_cols = []
-    failed = F.lit(None).cast("string")
-    passed_through = (T.StringType, T.ArrayType, T.StructType, T.MapType)
-    for column, dtype in reversed(table.columns):
-        if isinstance(dtype, passed_through):
+    patterns = patterns or {}
+    columns, bad = [], []
+    for name, kind in types.items():
+        if isinstance(kind, (T.StringType, T.ArrayType, T.StructType, T.MapType)):
+            columns.append(F.col(name))
             continue
-        value = F.col(column).try_cast(dtype)
-        failed = F.when(F.col(column).isNotNull() & value.isNull(), F.lit(column)).otherwise(failed)
-    for column, dtype in table.columns:
-        typed_cols.append(F.col(column) if isinstance(dtype, passed_through) else F.col(column).try_cast(dtype).alias(column))
-    judged = raw.select(*table.column_names).withColumn("_failed", failed)
-    typed = judged.filter(F.col("_failed").isNull()).select(*typed_cols)
-    rejected = judged.filter(F.col("_failed").isNotNull()).select(
-        *table.column_names, F.lit("bad_type").alias("rule"), F.col("_failed").alias("column_name")
-    )
-    return typed, rejected
+        text = F.trim(F.col(name)) if type(kind) in patterns else F.col(name)
+        value = F.when(text.rlike(patterns[type(kind)]), text.try_cast(kind)) if type(kind) in patterns else text.try_cast(kind)
+        columns.append(value.alias(name))
+        bad.append(F.when(F.col(name).isNotNull() & value.isNull(), F.lit(name)))
+    return raw.select(*columns, F.array_compact(F.array(*bad)).alias("bad_fields"), F.struct(*raw.columns).alias("original"))

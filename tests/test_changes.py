@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 
 import pytest
 
@@ -111,6 +112,59 @@ def test_forms_are_typed_or_quarantined(spark, tmp_path):
     assert [tuple(r)[:8] for r in bad] == forms[2:]
 
 
+def whole(text):
+    text = text and text.strip(" ")
+    return int(text) if text and re.fullmatch("[+-]?[0-9]+", text) and -(2**63) <= int(text) < 2**63 else None
+
+
+def real_day(text):
+    try:
+        return dt.date.fromisoformat(text.strip(" ")) if text and re.fullmatch("[0-9]{4}-[0-9]{2}-[0-9]{2}", text.strip(" ")) else None
+    except ValueError:
+        return None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_forms_are_booked_one_by_one(spark, tmp_path, folder):
+    root, out = data_dir(folder), str(tmp_path / "run")
+    t = {n: spark.read.parquet(f"{root}/{n}.parquet").collect() for n in ("booking_form", "conference", "venue", "funder", "hosting")}
+    budget, venues = {r.funder: r.budget for r in t["funder"]}, {r.venue_id for r in t["venue"]}
+    held, spent, ends = {}, {}, {}
+    for r in t["conference"]:
+        held.setdefault(r.venue_id, []).append((r.start_date, r.end_date))
+        spent[r.funder] = spent.get(r.funder, 0) + max(r.cost or 0, 0)
+    last = {r.conference_id: r.end_date for r in t["conference"]}
+    for r in t["hosting"]:
+        if r.conference_id in last:
+            ends[r.venue_id] = max(ends.get(r.venue_id, dt.date.min), last[r.conference_id])
+    expected, links, new = [], [], max(last)
+    for f in sorted(t["booking_form"], key=lambda f: f.form_id):
+        typed = {"cost": whole(f.cost), "start_date": real_day(f.start_date), "end_date": real_day(f.end_date), "venue_id": whole(f.venue_id)}
+        cost, start, end, venue = typed.values()
+        long = any(text and len(text.rstrip(" ")) > n for text, n in ((f.sponsor, 30), (f.funder, 30), (f.description, 100)))
+        rule = (
+            "bad_value" if any(f[c] is not None and v is None for c, v in typed.items())
+            else "not_null" if None in (f.description, f.funder, *typed.values())
+            else "max_length" if long else "range" if cost < 0 else "invalid_interval" if end < start
+            else "foreign_key" if venue not in venues
+            else "over_budget" if budget.get(f.funder) is not None and cost > budget[f.funder] - spent.get(f.funder, 0)
+            else "venue_taken" if any(meets((start, end), d) for d in held.get(venue, [])) else None
+        )
+        if rule is None:
+            new += 1
+            held.setdefault(venue, []).append((start, end))
+            spent[f.funder] = spent.get(f.funder, 0) + cost
+            if venue not in ends or start > ends[venue]:
+                ends[venue] = end
+                links.append((new, venue))
+        expected.append((f.form_id, rule is None, rule, None if rule else new))
+    assert sorted(map(tuple, changes.book_conferences_from_forms(spark, root, out).collect())) == expected
+    written = spark.read.parquet(f"{out}/snapshot/conference")
+    assert written.columns == list(t["conference"][0].__fields__) and written.count() == len(t["conference"]) + sum(e[1] for e in expected)
+    assert sorted(map(tuple, spark.read.parquet(f"{out}/snapshot/hosting").collect())) == sorted([*map(tuple, t["hosting"]), *links])
+    assert spark.read.parquet(f"{out}/quarantine/booking_form").count() == sum(not e[1] for e in expected)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_merged_ids_are_gone_and_nothing_else_is(spark, tmp_path, folder):
     root = data_dir(folder)

@@ -14,8 +14,9 @@ from tests.conftest import data_dir
 def test_round_trip_through_text(spark, name):
     typed = read_table(spark, data_dir("odd"), name)
     raw = typed.select(*[F.col(c).cast("string").alias(c) for c in TABLES[name].column_names])
-    back, rejected = load_typed(raw, name)
-    assert rejected.count() == 0
+    loaded = load_typed(raw, dict(TABLES[name].columns))
+    assert loaded.where("size(bad_fields) > 0").count() == 0
+    back = loaded.drop("bad_fields", "original")
     assert back.exceptAll(typed).count() == 0 and typed.exceptAll(back).count() == 0
 
 
@@ -29,7 +30,6 @@ def test_bad_literals_are_rejected(spark):
         ("9", None, None, "F", "100 EUR", "2024-01-01", "2024-01-02", "1", None),
     ]
     raw = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in cols))
-    typed, rejected = load_typed(raw, "conference")
-    assert [r["conference_id"] for r in typed.collect()] == [7]
-    got = {r["conference_id"]: r["column_name"] for r in rejected.collect()}
-    assert got == {"x7": "conference_id", "8": "start_date", "9": "cost"}
+    loaded = load_typed(raw, dict(TABLES["conference"].columns)).collect()
+    assert {r.original.conference_id: r.bad_fields for r in loaded} == {"7": [], "x7": ["conference_id"], "8": ["start_date"], "9": ["cost"]}
+    assert [r.cost for r in loaded if r.bad_fields == ["cost"]] == [None]

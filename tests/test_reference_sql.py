@@ -10,7 +10,7 @@ from tessera.plans import reference_sql, reference_sql_names
 from tests.conftest import data_dir
 from tests.oracle import diff, duck
 
-MODULES = [importlib.import_module(f"tessera.plans.{m}") for m in ("reports", "audits", "actions", "bookings", "ingest", "streams", "sketches", "schedules", "planning", "changes")]
+MODULES = [importlib.import_module(f"tessera.plans.{m}") for m in ("reports", "audits", "actions", "bookings", "ingest", "streams", "sketches", "schedules", "planning", "changes", "billing")]
 
 
 def job(name: str):

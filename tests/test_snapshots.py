@@ -37,3 +37,11 @@ def test_clean_snapshot_is_whole_and_consistent(spark, folder):
         assert orphans == 0, ref
     long_text = con.sql("SELECT count(*) FROM clean_participant WHERE length(rtrim(email, ' ')) > 30").fetchall()[0][0]
     assert long_text == 0
+    overlaps = con.sql(
+        "SELECT count(*) FROM clean_conference a JOIN clean_conference b USING (venue_id) "
+        "WHERE a.conference_id < b.conference_id AND a.start_date <= b.end_date AND a.end_date >= b.start_date"
+    ).fetchall()[0][0]
+    overspent = con.sql(
+        "SELECT count(*) FROM (SELECT funder, sum(cost) AS spent FROM clean_conference GROUP BY funder) JOIN clean_funder USING (funder) WHERE spent > budget"
+    ).fetchall()[0][0]
+    assert overlaps == overspent == 0
