@@ -14,6 +14,7 @@ from tessera.functions import flag_or_null, flag_yes, text_length
 from tessera.operators import ingest as G
 from tessera.operators import rules as T
 from tessera.plans._run import Run, tables
+from tessera.session import checkpoint_dir
 
 ADMISSION_ORDER = ("admitted_at", "is_special", "is_keynote")
 
@@ -53,14 +54,13 @@ def typed_admissions(accepted: DataFrame) -> DataFrame:
 def ingest_admission_batch(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Admissions with their references checked, one per key, flags read as booleans."""
     t = tables(spark, root, "admission", "conf_session", "participant")
-    judged = judge_admissions(t["admission"], t["conf_session"], t["participant"]).persist()
+    checkpoint_dir(spark)
+    judged = judge_admissions(t["admission"], t["conf_session"], t["participant"]).checkpoint()
     valid, failed = G.split_by_rule(judged)
     accepted, repeats = settle_admissions(valid)
     run = Run(spark, "ingest_admission_batch", out)
     run.quarantine("admission", failed.unionByName(repeats.withColumn(G.RULE, F.lit("primary_key"))))
-    stored = run.spark.read.parquet(run.snapshot("admission", typed_admissions(accepted)))
-    judged.unpersist()
-    return stored
+    return spark.read.parquet(run.snapshot("admission", typed_admissions(accepted)))
 
 
 def ingest_talk_batch(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

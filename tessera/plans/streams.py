@@ -21,10 +21,12 @@ from tessera.operators import ingest as G
 from tessera.plans._run import Run, tables
 from tessera.plans.conferences import Stored, guard_conferences
 from tessera.plans.ingest import judge_admissions, typed_admissions
+from tessera.session import checkpoint_dir
 from tessera.streaming import BatchFolders, run_until_caught_up, table_stream, use_rocksdb_state
 
 
 SALTS = 16
+COMPACT_EVERY = 10
 
 
 def _complete_to_folders(run: Run, name: str, frame: DataFrame, transform=None) -> BatchFolders:
@@ -153,31 +155,35 @@ def stream_admission_ingest(
     with the current holders of their keys (read from the earlier batches' accepted changes),
     and the first in (admitted_at, flags) order holds the key.  A late row with an older time
     displaces the holder, which is quarantined then.  Each batch writes the changed holders
-    as its snapshot delta; the accepted table is the last holder of every key.
+    as its snapshot delta; the accepted table is the last holder of every key.  Every
+    ``COMPACT_EVERY`` batches the holders are written as one table, from which later batches go on.
     """
     t = tables(spark, root, "conf_session", "participant")
     run = Run(spark, "stream_admission_ingest", out)
-    accepted = BatchFolders(spark, f"{run.dir}/accepted")
-    quarantine = BatchFolders(spark, f"{run.dir}/quarantine")
+    accepted, quarantine, compacted = (BatchFolders(spark, f"{run.dir}/{name}") for name in ("accepted", "quarantine", "compacted"))
+    key = ["session_id", "participant_id"]
+    checkpoint_dir(spark)
+
+    def holders(before: int | None = None) -> DataFrame:
+        """Rows that held their key after some earlier batch, the last holders among them."""
+        base = compacted.finished(before)
+        changes = accepted.read_all(_ADMISSION, before, after=base[-1][0] if base else -1)
+        return changes.unionByName(spark.read.schema(_ADMISSION).parquet(base[-1][1])) if base else changes
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        if accepted.done(batch_id) and quarantine.done(batch_id):
-            return
-        df.persist()
-        judged = judge_admissions(df, t["conf_session"], t["participant"])
-        valid, failed = G.split_by_rule(judged)
-        keys = valid.select("session_id", "participant_id").distinct()
-        holders = accepted.read_all(_ADMISSION, before=batch_id).join(keys, ["session_id", "participant_id"], "left_semi")
-        holders = G.keep_first(holders, ["session_id", "participant_id"], _ADMISSION_ORDER)[0]
-        winners, losers = G.keep_first(holders.unionByName(valid), ["session_id", "participant_id"], _ADMISSION_ORDER)
-        changed = winners.exceptAll(holders)
-        quarantine.write(failed.unionByName(losers.withColumn(G.RULE, F.lit("primary_key"))), batch_id)
-        accepted.write(changed, batch_id)
-        df.unpersist()
+        if not (accepted.done(batch_id) and quarantine.done(batch_id)):
+            valid, failed = G.split_by_rule(judge_admissions(df, t["conf_session"], t["participant"]).checkpoint())
+            current = holders(batch_id).join(valid.select(key).distinct(), key, "left_semi")
+            current = G.keep_first(current, key, _ADMISSION_ORDER)[0].checkpoint()
+            winners, losers = G.keep_first(current.unionByName(valid), key, _ADMISSION_ORDER)
+            quarantine.write(failed.unionByName(losers.withColumn(G.RULE, F.lit("primary_key"))), batch_id)
+            accepted.write(winners.exceptAll(current), batch_id)
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1 and not compacted.done(batch_id):
+            compacted.write(G.keep_first(holders(batch_id + 1), key, _ADMISSION_ORDER)[0], batch_id)
 
     writer = table_stream(spark, root, "admission", max_files_per_trigger).writeStream.foreachBatch(sink)
     run_until_caught_up(writer, f"{run.dir}/checkpoint/admission")
-    final = G.keep_first(accepted.read_all(_ADMISSION), ["session_id", "participant_id"], _ADMISSION_ORDER)[0]
+    final = G.keep_first(holders(), key, _ADMISSION_ORDER)[0]
     return run.result(fresh=True, df=typed_admissions(final))
 
 

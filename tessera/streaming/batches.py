@@ -70,9 +70,9 @@ class BatchFolders:
         found = self.finished()
         return found[-1][1] if found else None
 
-    def read_all(self, schema: str, before: int | None = None) -> DataFrame:
-        """The union of finished batch outputs (below ``before`` if given); empty with ``schema`` if none."""
-        paths = [p for _, p in self.finished(before)]
+    def read_all(self, schema: str, before: int | None = None, after: int = -1) -> DataFrame:
+        """The union of finished batch outputs (above ``after``, below ``before``); empty with ``schema`` if none."""
+        paths = [p for i, p in self.finished(before) if i > after]
         if not paths:
             return self.spark.createDataFrame([], schema)
         found = self.spark.read.schema(schema).option("basePath", self.root).parquet(*paths)

@@ -62,7 +62,8 @@ def drop_last_commit(out: str) -> None:
     ],
 )
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_stream_restart_and_replay_match_whole_table(spark, job, table, order_by, folder):
+def test_stream_restart_and_replay_match_whole_table(spark, monkeypatch, job, table, order_by, folder):
+    monkeypatch.setattr(S, "COMPACT_EVERY", 2)
     root, chunks = arrival_root(data_dir(folder), table, 4, order_by)
     out = tempfile.mkdtemp(prefix="tessera-stream-out-")
     fn = getattr(S, job)
