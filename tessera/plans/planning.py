@@ -83,3 +83,26 @@ def suggest_free_dates(spark: SparkSession, root: str, out: str | None = None) -
     run = Run(spark, "suggest_free_dates", out)
     decided = run.result(admission.admit_bookings(booked).join(booked, "conference_id"), "decided")
     return folds.next_free_dates(decided.where("rule = 'venue_taken'"), decided.where("accepted"))
+
+
+def forecast_attendance(spark: SparkSession, root: str, since: str = "2026-01-01") -> DataFrame:
+    """Expected participants of each conference that starts on or after ``since``, learned from earlier ones.
+
+    The forecast is the median attendance of earlier conferences with as many sessions.  If there were
+    fewer than ten, it is the number of sessions times the median attendance per session.  Medians are
+    little moved by a few huge conferences.  No admission to a forecast conference is looked at.
+    """
+    t = tables(spark, root, "conference", "conf_session", "admission")
+    sessions = t["conf_session"].select("session_id", "conference_id")
+    sizes = sessions.groupBy("conference_id").agg(F.count("*").alias("sessions"))
+    conferences = t["conference"].select("conference_id", "start_date").join(sizes, "conference_id", "left").fillna(0, ["sessions"])
+    start = F.lit(since).cast("date")
+    earlier = conferences.where(F.col("start_date") < start)
+    attended = t["admission"].select("session_id", "participant_id").join(sessions.join(earlier, "conference_id", "left_semi"), "session_id")
+    attended = attended.select("conference_id", "participant_id").distinct().groupBy("conference_id").agg(F.count("participant_id").alias("attendance"))
+    known = earlier.where("sessions > 0").join(attended, "conference_id", "left").fillna(0, ["attendance"])
+    alike = known.groupBy("sessions").agg(F.percentile_approx("attendance", 0.5).alias("_typical"), F.count("*").alias("_n")).where("_n >= 10")
+    rate = known.agg(F.percentile_approx(F.col("attendance") / F.col("sessions"), 0.5)).scalar()
+    expected = F.coalesce("_typical", F.col("sessions") * F.coalesce(rate, F.lit(0.0)))
+    coming = conferences.where(F.col("start_date") >= start).join(alike, "sessions", "left")
+    return coming.select("conference_id", expected.cast("double").alias("expected_participants"))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import ingest as G
+from tessera.operators.prefix import prefix_by_key
 from tessera.plans._run import Run, tables
 from tessera.plans.conferences import Stored, guard_conferences
 from tessera.plans.ingest import judge_admissions, typed_admissions
@@ -142,6 +143,44 @@ def stream_talk_cost_rollup(
     return run.result(fresh=True, df=latest.select("conference_id", "cost", "new_cost"))
 
 
+def stream_waiting_lists(
+    spark: SparkSession, root: str, out: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Seats and waiting lists of all sessions, kept current while admissions arrive.
+
+    Every participant asks for one seat per session, at the earliest admission to it.  Seats go by that
+    time (unknown ones last, then by participant), as many as the conference's main venue can hold, or
+    to all if that is unknown; the others wait.  Each micro-batch writes the lists as they are then, and
+    the requests for sessions or conferences that do not exist.
+    """
+    use_rocksdb_state(spark)
+    t = tables(spark, root, "conf_session", "conference", "venue_capacity")
+    run = Run(spark, "stream_waiting_lists", out)
+    asked = table_stream(spark, root, "admission", max_files_per_trigger).groupBy("session_id", "participant_id").agg(F.min("admitted_at").alias("since"))
+    seats = t["conference"].select("conference_id", "venue_id").join(t["venue_capacity"], "venue_id", "left")
+    seats = t["conf_session"].select("session_id", "conference_id").join(seats, "conference_id").select("session_id", "capacity")
+    lists, unknown = (BatchFolders(spark, f"{run.dir}/{name}") for name in ("lists", "quarantine"))
+
+    def ranked(requests: DataFrame) -> DataFrame:
+        queue = requests.join(seats, "session_id").withColumn("late", F.col("since").isNull()).withColumn("one", F.lit(1).cast("bigint"))
+        queue = prefix_by_key(queue, "session_id", ["late", "since", "participant_id"], "one", "sum", "ahead")
+        position = F.coalesce("ahead", F.lit(0)) + 1 - F.col("capacity")
+        seated = F.coalesce(position <= 0, F.lit(True))
+        return queue.select("session_id", "participant_id", seated.alias("seated"), F.when(~seated, position).cast("bigint").alias("waiting_position"))
+
+    def sink(df: DataFrame, batch_id: int) -> None:
+        requests = df.checkpoint()
+        if not unknown.done(batch_id):
+            unknown.write(requests.join(seats, "session_id", "left_anti").withColumn(G.RULE, F.lit("foreign_key")), batch_id)
+        if not lists.done(batch_id):
+            lists.write(ranked(requests), batch_id)
+
+    checkpoint_dir(spark)
+    run_until_caught_up(asked.writeStream.outputMode("complete").foreachBatch(sink), f"{run.dir}/checkpoint/lists")
+    schema = "session_id bigint, participant_id bigint, seated boolean, waiting_position bigint"
+    return run.result(fresh=True, df=spark.read.parquet(lists.latest()) if lists.latest() else spark.createDataFrame([], schema))
+
+
 _ADMISSION_ORDER = ("admitted_at", "is_special", "is_keynote")
 _ADMISSION = "session_id bigint, participant_id bigint, is_special string, is_keynote string, admitted_at timestamp_ntz"
 

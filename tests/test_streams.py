@@ -19,7 +19,7 @@ from tessera.plans import streams as S
 from tests.conftest import data_dir
 from tests.oracle import diff, duck
 
-STATIC = ("conference", "conf_session", "participant")
+STATIC = ("conference", "conf_session", "participant", "venue_capacity")
 
 
 def arrival_root(source: str, table: str, parts: int, order_by: str) -> tuple[str, list]:
@@ -58,6 +58,7 @@ def drop_last_commit(out: str) -> None:
         ("stream_admission_ingest", "admission", "admitted_at"),
         ("stream_distinct_participants", "admission", "admitted_at"),
         ("stream_daily_attendance", "admission", "admitted_at"),
+        ("stream_waiting_lists", "admission", "admitted_at"),
         ("stream_talk_cost_rollup", "talk", "talk_id"),
     ],
 )
