@@ -44,8 +44,9 @@ def scan_licenses(docs: DataFrame, drift: int = 3, coverage: float = 0.6) -> Dat
     place in the template).  A phrase of PHRASES stands where a diagonal has all its votes:
     ``n_base`` counts these places, ``first_word`` and ``last_word`` are the smallest and largest
     (from 0, NULL if none) and ``base_labels`` their labels.  For NOTICES, diagonals that differ by
-    up to ``drift`` words are merged, so inserted or missing words do not break a match, and a span
-    with ``coverage`` of the template's triples counts.  ``labels`` holds both kinds; ``score`` is
+    up to ``drift`` words are merged, so inserted or missing words do not break a match.  A span counts
+    if ``coverage`` of the template's triples stand in it and it is at most twice as long as the
+    template, which may have up to 65 words.  ``labels`` holds both kinds; ``score`` is
     the best coverage of any template, from 0 to 1.  Label lists are sorted and joined by commas.
     NULL and empty texts have no words and no labels.
     """
@@ -57,15 +58,19 @@ def scan_licenses(docs: DataFrame, drift: int = 3, coverage: float = 0.6) -> Dat
     places = words.select("doc_id", "text_key", F.posexplode(triples).alias("at", "t"))
     places = places.select("doc_id", "text_key", "at", *[lower_word(f"t.{x}").alias(x) for x in "abc"])
     votes = places.join(templates, ["a", "b", "c"]).select(
-        "doc_id", "text_key", "template", "label", "exact", "n_grams", "place", (F.col("at") - F.col("place")).alias("diagonal")
+        "doc_id", "text_key", "template", "label", "exact", "n_grams", "place", "at", (F.col("at") - F.col("place")).alias("diagonal")
     )
     of = ["doc_id", "text_key", "template", "label", "exact", "n_grams"]
-    diagonals = votes.distinct().groupBy(*of, "diagonal").agg(F.count("*").alias("votes"))
+    # Every place of the template is a bit, so a phrase repeated in the document counts once.
+    seen = F.bit_or(F.expr("shiftleft(1L, place)")).alias("seen")
+    diagonals = votes.groupBy(*of, "diagonal").agg(seen, F.min("at").alias("first"), F.max("at").alias("last"))
     near = Window.partitionBy("doc_id", "text_key", "template").orderBy("diagonal")
     apart = F.col("exact") | (F.col("diagonal") - F.lag("diagonal", 1, -1 << 30).over(near) > drift)
     spans = diagonals.withColumn("span", F.sum(apart.cast("int")).over(near)).groupBy(*of, "span").agg(
-        F.min("diagonal").alias("start"), F.least(F.sum("votes") / F.col("n_grams"), F.lit(1.0)).alias("share")
+        F.min("diagonal").alias("start"), (F.bit_count(F.bit_or("seen")) / F.col("n_grams")).alias("share"),
+        (F.max("last") - F.min("first") + 1).alias("width"),
     )
+    spans = spans.where(F.col("width") <= 2 * F.col("n_grams"))
     base = F.col("exact") & (F.col("share") == 1)
     labelled = base | (~F.col("exact") & (F.col("share") >= coverage))
 
