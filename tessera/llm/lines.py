@@ -58,7 +58,7 @@ def drop_repeated_lines(docs: DataFrame, threshold: float = 0.8, size: int = 8,
     named ``n_dropped`` is replaced.
     """
     bands = band_count(threshold, rows, recall)
-    keyed = docs.withColumn("text_key", F.xxhash64("text"))
+    keyed = docs.select(F.struct("*").alias("doc"), "doc_id", "text", F.xxhash64("text").alias("text_key"))
     source = keyed.select(F.col("doc_id").cast("long").alias("doc_id"), "text_key", "text")
     places = stored(source.mapInArrow(_signatures(size, bands, rows), PLACES), "lines")
     place = F.struct(F.isnull("doc_id").alias("unknown"), "doc_id", "text_key", "line")
@@ -85,5 +85,5 @@ def drop_repeated_lines(docs: DataFrame, threshold: float = 0.8, size: int = 8,
     joined = keyed.join(dropped, keyed["doc_id"].eqNullSafe(dropped["d"]) & (keyed["text_key"] == dropped["t"]), "left")
     left = F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("dropped", i))
     text = F.when(F.col("dropped").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
-    columns = [text.alias("text") if c == "text" else keyed[c] for c in docs.columns if c != "n_dropped"]
+    columns = [text.alias("text") if c == "text" else F.col(f"doc.`{c}`") for c in docs.columns if c != "n_dropped"]
     return joined.select(*columns, F.greatest(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"))

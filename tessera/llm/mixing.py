@@ -138,16 +138,17 @@ def mix_sources(docs: DataFrame, targets: Mapping[str, Mapping[str, float] | flo
     the sample.  The choice depends on
     doc_id, text and ``seed`` only: equal rows are kept or dropped together.  NULL sources and
     languages are values of their own, named ``(none)``; NULL or empty texts carry no tokens and
-    stay.
+    stay.  Topics are those of the column ``topic``, or read from patterns in the text without one.
     """
     names = ["source", "lang", "topic"]
     tokens = F.ceil(F.octet_length("text") / 4)
-    cell = [F.coalesce(F.col(c), F.lit(NONE)).alias(f"cell_{c}") for c in names[:2]] + [F.coalesce(topic_of("text"), F.lit("prose")).alias("cell_topic")]
+    topic = F.coalesce("topic", F.lit(NONE)) if "topic" in docs.columns else F.coalesce(topic_of("text"), F.lit("prose"))
+    cell = [F.coalesce(F.col(c), F.lit(NONE)).alias(f"cell_{c}") for c in names[:2]] + [topic.alias("cell_topic")]
     sized = docs.select(*cell, tokens.alias("tokens")).where("tokens > 0")
     cells = stored(sized.groupBy("cell_source", "cell_lang", "cell_topic").agg(F.sum("tokens").alias("tokens")), "cells")
     shares = stored(allot(cells, {f"cell_{name}": targets[name] for name in names}, keep), "shares")
     chance = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 30)) / float(1 << 30)
-    keyed = docs.select("*", *cell)
-    joined = keyed.join(shares, ["cell_source", "cell_lang", "cell_topic"], "left")
     empty = F.coalesce(F.col("text") == "", F.lit(True))
-    return joined.where(empty | F.coalesce(chance < F.col("cell_share"), F.lit(True))).select(*[F.col(f"`{c}`") for c in docs.columns])
+    keyed = docs.select(F.struct("*").alias("doc"), *cell, chance.alias("chance"), empty.alias("empty"))
+    joined = keyed.join(shares, ["cell_source", "cell_lang", "cell_topic"], "left")
+    return joined.where(F.col("empty") | F.coalesce(F.col("chance") < F.col("cell_share"), F.lit(True))).select("doc.*")

@@ -99,7 +99,7 @@ def keep_one_of_each(docs: DataFrame, threshold: float = 0.8, words: int = 5, ro
     kept = repeats.where("n_words > 0").groupBy("component").agg(F.min(order).alias("kept")).select("kept.doc_id", "kept.text_key", "kept.count")
     wordless = repeats.where("n_words = 0").select("doc_id", "text_key", F.lit(1).cast("long").alias("count"))
     kept = stored(kept.unionAll(wordless).withColumnsRenamed({"doc_id": "kept_id", "text_key": "kept_key", "count": "kept_rows"}), "kept")
-    keyed = docs.withColumn("text_hash", F.xxhash64(F.coalesce("text", F.lit(""))))
-    found = keyed.join(kept, keyed["doc_id"].eqNullSafe(kept["kept_id"]) & (F.col("text_hash") == F.col("kept_key")))
+    keyed = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("own_id"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("own_key"))
+    found = keyed.join(kept, F.col("own_id").eqNullSafe(F.col("kept_id")) & (F.col("own_key") == F.col("kept_key")))
     repeated = found.where("kept_rows > 1").dropDuplicates(["kept_id", "kept_key"])
-    return found.where("kept_rows = 1").unionAll(repeated).select(*[docs[c] for c in docs.columns])
+    return found.where("kept_rows = 1").unionAll(repeated).select("doc.*")
