@@ -6,7 +6,7 @@ import datetime as dt
 
 from tessera.functions.flags import flag_yes
 from tessera.model import CONFERENCES
-from tessera.operators.folds import admit_within_budget
+from tessera.operators.admission import admit_within_budget
 from tessera.operators.ingest import typed_time
 from tessera.operators.referential import delete_plan
 from tessera.operators.reports import feedback_per_talk, participant_activity
