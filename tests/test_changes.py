@@ -51,7 +51,8 @@ def test_moves_equal_the_one_by_one_model(spark, seed):
     stored = [(i, 1 if i % 3 else i % 7, jan(s := draw.randint(1, 300)), jan(s + draw.randint(-1, 4))) for i in range(1, 90)]
     stored.append((90, 2, dt.date(1, 1, 1), dt.date(1, 1, 2)))
     stored.append((91, 3, dt.date(2026, 12, 1), dt.date(9999, 12, 31)))
-    requests = [(i, draw.randint(1, 91), jan(s := draw.randint(1, 340)), jan(s + draw.randint(0, 4))) for i in range(300)]
+    stored.append((92, None, jan(1), jan(3)))
+    requests = [(i, draw.randint(1, 92), jan(s := draw.randint(1, 340)), jan(s + draw.randint(0, 4))) for i in range(300)]
     assert moves(spark, requests, stored) == model_of_moves(requests, stored)
 
 
