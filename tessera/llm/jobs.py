@@ -58,9 +58,9 @@ def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
-    """Per document its perplexity under trusted text of its language, the cut, and whether it is accepted."""
+    """Per document its perplexity under trusted text, the cut, the word that trusted text avoids most, and the verdict."""
     docs = table(spark, root, "documents")
-    return judge_quality(docs, trusted_documents(spark, root)).drop("text")
+    return stored(judge_quality(docs, trusted_documents(spark, root)).drop("text"), "quality")
 
 
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
