@@ -46,9 +46,10 @@ def _with_session(admissions: DataFrame, sessions: DataFrame) -> DataFrame:
     """Join arriving admissions to their sessions, spreading each session over ``SALTS`` partitions.
 
     Skewed joins are not split at run time in a stream, so every session is there once per salt, and
-    an admission takes its salt from its participant.
+    an admission takes its salt from its participant.  Spark's size estimate does not count those copies,
+    so without the hint it would send them all through the driver to every task.
     """
-    salted = sessions.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = sessions.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))).hint("merge")
     salt = F.pmod(F.xxhash64("participant_id"), F.lit(SALTS)).cast("int")
     return admissions.withColumn("_salt", salt).join(salted, ["session_id", "_salt"]).drop("_salt")
 

@@ -76,3 +76,11 @@ def test_stream_restart_and_replay_match_whole_table(spark, monkeypatch, job, ta
     result = fn(spark, root, out=out, max_files_per_trigger=1)
     found = diff(result, duck(root), reference_sql(job))
     assert found is None, found
+
+
+def test_sessions_are_not_copied_for_a_broadcast(spark):
+    sessions = spark.createDataFrame([(1, 10), (2, 20)], "session_id bigint, conference_id bigint")
+    admissions = spark.createDataFrame([(1, 5), (1, 6), (2, 5), (3, 5)], "session_id bigint, participant_id bigint")
+    joined = S._with_session(admissions, sessions)
+    assert sorted(tuple(r) for r in joined.select("session_id", "participant_id", "conference_id").collect()) == [(1, 5, 10), (1, 6, 10), (2, 5, 20)]
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
