@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from tessera.functions import completed_years, flag_yes
 
+# Rows that one task aggregates at a time.
+TASK_ROWS = 500_000
 
 
 def _zero() -> F.Column:
@@ -27,6 +29,16 @@ def _zero_fill(base: DataFrame, agg: DataFrame, key: str, cols) -> DataFrame:
     return out
 
 
+def spread(rows: DataFrame, size: int, *keys: str) -> DataFrame:
+    """``rows``, about ``size`` many, dealt by ``keys`` to tasks of about ``TASK_ROWS`` rows.
+
+    An aggregation that groups by ``keys`` and more columns runs in these tasks without another
+    shuffle, so its hash tables stay small however large the tables are.
+    """
+    least = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(least, -(-size // TASK_ROWS)), *keys)
+
+
 def admissions_by_conference(session: DataFrame, admission: DataFrame, cols=("participant_id",)) -> DataFrame:
     """Admissions whose session exists, tagged with that session's conference."""
     return admission.select("session_id", *cols).join(session.select("session_id", "conference_id"), "session_id")

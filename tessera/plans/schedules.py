@@ -1,8 +1,8 @@
 """Schedule clashes: people expected in two sessions that start at the same date and time.
 
 Start times are read as ``HH:mm:ss`` by :func:`tessera.operators.ingest.typed_time`; sessions
-whose start time does not read are left out, since they cannot be placed.  Both audits are
-one aggregation over a key that spreads well (a person and a start), combined map-side.
+whose start time does not read are left out, since they cannot be placed.  Both audits
+aggregate over a key that spreads well (a person and a start).
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.ingest import typed_time
+from tessera.operators.reports import spread
 from tessera.plans._run import tables
 
 
@@ -33,11 +34,14 @@ def coordinator_schedule_clashes(spark: SparkSession, root: str) -> DataFrame:
 def participant_schedule_clashes(spark: SparkSession, root: str) -> DataFrame:
     """Participants admitted to two or more sessions that start at the same date and time."""
     t = tables(spark, root, "conf_session", "admission")
-    placed = _placed_sessions(t["conf_session"]).select("session_id", "session_date", "start_time")
-    pairs = t["admission"].select("session_id", "participant_id").distinct()
+    start = ["session_date", "start_time"]
+    placed = _placed_sessions(t["conf_session"]).groupBy("session_id", *start).agg(F.count(F.lit(1)).alias("rows"))
+    admitted = t["admission"].select("session_id", "participant_id").join(placed, "session_id")
+    admitted = spread(admitted, t["admission"].count(), "participant_id", *start)
     return (
-        pairs.join(placed, "session_id")
-        .groupBy("participant_id", "session_date", "start_time")
-        .agg(F.count(F.lit(1)).alias("sessions"), F.min("session_id").alias("first_session_id"))
+        admitted.groupBy("participant_id", *start, "session_id")
+        .agg(F.max("rows").alias("rows"))
+        .groupBy("participant_id", *start)
+        .agg(F.sum("rows").alias("sessions"), F.min("session_id").alias("first_session_id"))
         .filter(F.col("sessions") >= 2)
     )
