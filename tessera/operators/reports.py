@@ -329,13 +329,22 @@ def keynote_speakers(session: DataFrame, admission: DataFrame) -> DataFrame:
 
 def participant_activity(participant: DataFrame, admission: DataFrame, session: DataFrame) -> DataFrame:
     """Per participant: sessions, conferences, keynote sessions, first and last admission time."""
-    visits = admission.groupBy("participant_id", "session_id").agg(
-        F.max(flag_yes("is_keynote")).alias("_keynote"), F.min("admitted_at").alias("_first"), F.max("admitted_at").alias("_last")
+    size = admission.count()
+    rows = admission.select("participant_id", "session_id", flag_yes("is_keynote").alias("_keynote"), "admitted_at")
+    visits = spread(rows, size, "participant_id", "session_id").groupBy("participant_id", "session_id").agg(
+        F.max("_keynote").alias("_keynote"), F.min("admitted_at").alias("_first"), F.max("admitted_at").alias("_last")
     )
-    agg = visits.join(session.select("session_id", "conference_id"), "session_id", "left").groupBy("participant_id").agg(
+    visits = visits.join(session.select("session_id", "conference_id"), "session_id", "left")
+    visited = spread(visits, size, "participant_id", "conference_id").groupBy("participant_id", "conference_id").agg(
         F.count("session_id").alias("sessions"),
-        F.count_distinct("conference_id").alias("conferences"),
         F.count_if(F.col("_keynote") & F.col("session_id").isNotNull()).alias("keynote_sessions"),
+        F.min("_first").alias("_first"),
+        F.max("_last").alias("_last"),
+    )
+    agg = visited.groupBy("participant_id").agg(
+        F.sum("sessions").alias("sessions"),
+        F.count("conference_id").alias("conferences"),
+        F.sum("keynote_sessions").alias("keynote_sessions"),
         F.min("_first").alias("first_admitted_at"),
         F.max("_last").alias("last_admitted_at"),
     )

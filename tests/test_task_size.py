@@ -37,6 +37,17 @@ def rows_and_tasks(df):
     return {tuple(r) for r in df.collect()}, {int(n) for n in re.findall(r", (\d+)\), REPARTITION_BY_NUM", plan)}
 
 
+def test_participant_activity(tables):
+    rows, tasks = rows_and_tasks(R.participant_activity(tables["participant"], tables["admission"], tables["conf_session"]))
+    first = dt.datetime(2026, 4, 1)
+    assert rows == {
+        (7, 4, 2, 1, first, first + dt.timedelta(days=35)),
+        (8, 3, 1, 2, first + dt.timedelta(days=4), first + dt.timedelta(days=38)),
+        (9, 0, 0, 0, None, None),
+    }
+    assert tasks == {40}
+
+
 def test_participant_schedule_clashes(tables, spark, monkeypatch):
     monkeypatch.setattr(schedules, "tables", lambda *_: tables)
     rows, tasks = rows_and_tasks(schedules.participant_schedule_clashes(spark, ""))
