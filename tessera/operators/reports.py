@@ -283,11 +283,12 @@ def funder_spend_report(funder: DataFrame, conference: DataFrame) -> DataFrame:
 
 def daily_attendance(session: DataFrame, admission: DataFrame) -> DataFrame:
     """Distinct participants and distinct admitted sessions per conference and session day."""
-    rows = admission.select("session_id", "participant_id").join(
-        session.select("session_id", "conference_id", F.col("session_date").alias("day")), "session_id"
-    )
-    return rows.groupBy("conference_id", "day").agg(
-        F.count_distinct("participant_id").alias("participants"), F.count_distinct("session_id").alias("sessions")
+    days = session.select("session_id", "conference_id", F.col("session_date").alias("day"))
+    people = admission.select("session_id", "participant_id").join(days, "session_id").select("conference_id", "day", "participant_id")
+    people = spread(people, admission.count(), "conference_id", "day", "participant_id").distinct()
+    held = admission.select("session_id").distinct().join(days, "session_id").distinct()
+    return people.unionByName(held, allowMissingColumns=True).groupBy("conference_id", "day").agg(
+        F.count("participant_id").alias("participants"), F.count("session_id").alias("sessions")
     )
 
 

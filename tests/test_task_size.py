@@ -37,6 +37,12 @@ def rows_and_tasks(df):
     return {tuple(r) for r in df.collect()}, {int(n) for n in re.findall(r", (\d+)\), REPARTITION_BY_NUM", plan)}
 
 
+def test_daily_attendance(tables):
+    rows, tasks = rows_and_tasks(R.daily_attendance(tables["conf_session"], tables["admission"]))
+    assert rows == {(10, DAY, 1, 2), (20, DAY, 2, 1), (None, None, 1, 1)}
+    assert tasks == {40}
+
+
 def test_participant_activity(tables):
     rows, tasks = rows_and_tasks(R.participant_activity(tables["participant"], tables["admission"], tables["conf_session"]))
     first = dt.datetime(2026, 4, 1)
