@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import ingest as G
 from tessera.operators.prefix import prefix_by_key
+from tessera.operators.reports import spread
 from tessera.plans._run import Run, tables
 from tessera.plans.conferences import Stored, guard_conferences
 from tessera.plans.ingest import judge_admissions, typed_admissions
@@ -215,15 +216,18 @@ def stream_admission_ingest(
             valid, failed = G.split_by_rule(judge_admissions(df, t["conf_session"], t["participant"]).checkpoint())
             current = holders(batch_id).join(valid.select(key).distinct(), key, "left_semi")
             current = G.keep_first(current, key, _ADMISSION_ORDER)[0].checkpoint()
-            winners, losers = G.keep_first(current.unionByName(valid), key, _ADMISSION_ORDER)
-            quarantine.write(failed.unionByName(losers.withColumn(G.RULE, F.lit("primary_key"))), batch_id)
-            accepted.write(winners.exceptAll(current), batch_id)
+            # Of equal rows the stored one stays, so that only changed holders are written.
+            rows = current.withColumn("_new", F.lit(False)).unionByName(valid.withColumn("_new", F.lit(True)))
+            winners, losers = G.keep_first(spread(rows, valid.count(), *key), key, (*_ADMISSION_ORDER, "_new"))
+            quarantine.write(failed.unionByName(losers.drop("_new").withColumn(G.RULE, F.lit("primary_key"))), batch_id)
+            accepted.write(winners.filter("_new").drop("_new"), batch_id)
         if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1 and not compacted.done(batch_id):
             compacted.write(G.keep_first(holders(batch_id + 1), key, _ADMISSION_ORDER)[0], batch_id)
 
     writer = table_stream(spark, root, "admission", max_files_per_trigger).writeStream.foreachBatch(sink)
     run_until_caught_up(writer, f"{run.dir}/checkpoint/admission")
-    final = G.keep_first(holders(), key, _ADMISSION_ORDER)[0]
+    # The rows of a single batch have one holder for each key already.
+    final = holders() if len(accepted.finished()) == 1 else G.keep_first(holders(), key, _ADMISSION_ORDER)[0]
     return run.result(fresh=True, df=typed_admissions(final))
 
 

@@ -84,3 +84,21 @@ def test_sessions_are_not_copied_for_a_broadcast(spark):
     joined = S._with_session(admissions, sessions)
     assert sorted(tuple(r) for r in joined.select("session_id", "participant_id", "conference_id").collect()) == [(1, 5, 10), (1, 6, 10), (2, 5, 20)]
     assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_admissions_of_one_batch_are_settled_once(spark, tmp_path, monkeypatch):
+    """Rows already settled within their batch are not grouped again for the result; repeats go to the quarantine."""
+    rows = [(1, 5, "si", "no", 2), (1, 5, "no", "no", 1), (1, 5, "no", "no", 1), (2, 5, "no", "s", 3), (9, 5, "no", "no", 1), (2, 6, None, "no", 1)]
+    admissions = spark.createDataFrame(rows, "session_id bigint, participant_id bigint, is_special string, is_keynote string, at int")
+    at = "timestamp_ntz'2026-04-01 00:00:00' + make_dt_interval(at) as admitted_at"
+    admissions.selectExpr("session_id", "participant_id", "is_special", "is_keynote", at).coalesce(1).write.parquet(f"{tmp_path}/admission.parquet")
+    spark.range(1, 3).selectExpr("id as session_id").write.parquet(f"{tmp_path}/conf_session.parquet")
+    spark.range(5, 7).selectExpr("id as participant_id").write.parquet(f"{tmp_path}/participant.parquet")
+    settled, keep_first = [], S.G.keep_first
+    monkeypatch.setattr(S.G, "keep_first", lambda *args: settled.append(args) or keep_first(*args))
+    out = f"{tmp_path}/out"
+    result = S.stream_admission_ingest(spark, str(tmp_path), out)
+    assert {tuple(r)[:4] + (r.admitted_at.day,) for r in result.collect()} == {(1, 5, False, False, 2), (2, 5, False, True, 4)}
+    rules = [r.rule for r in spark.read.parquet(f"{out}/quarantine/batch=0").collect()]
+    assert sorted(rules) == ["foreign_key", "not_null", "primary_key", "primary_key"]
+    assert len(settled) == 2
