@@ -87,6 +87,22 @@ def test_repeated_passages_are_found_where_they_stand(spark):
     assert sorted(map(tuple, equal)) == [(0, 0, 149, 2), (1, 0, 149, 0), (2, 0, 149, 0)]
 
 
+def test_runs_scattered_over_another_document_are_no_passage(spark):
+    shared, scattered = prose(31, 60), prose(30, 50)
+    pieces = [word for i in range(0, 45, 2) for word in prose(100 + i, 60) + scattered[i : i + 6]]
+    rows = [" ".join(shared + prose(32, 300) + scattered + prose(33, 50)), " ".join(shared + prose(34, 300) + pieces)]
+    got = find_repeated_passages(documents(spark, rows)).collect()
+    assert sorted((r.doc_id, r.first_word, r.other_id) for r in got) == [(0, 0, 1), (1, 0, 0)]
+    assert all(59 <= r.last_word <= 64 for r in got)
+
+
+def test_passages_of_documents_without_id(spark):
+    shared = " ".join(prose(35, 60))
+    rows = [(None, f"{shared} {' '.join(prose(36, 40))}"), (2**60 + 1, f"{shared} {' '.join(prose(37, 40))}")]
+    got = find_repeated_passages(documents(spark, rows)).collect()
+    assert {(r.doc_id, r.other_id) for r in got} == {(None, 2**60 + 1), (2**60 + 1, None)}
+
+
 def _repeating(texts, share=0.8 * 2 / 1.8, width=46):
     """Texts with a stretch of 50 words whose runs of five words mostly stand in one other text."""
     runs = [[tuple(w[i : i + 5]) for i in range(len(w) - 4)] for w in map(words, texts)]
