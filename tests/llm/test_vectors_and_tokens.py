@@ -8,10 +8,11 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from tessera.llm import vector_search
-from tessera.llm.token_files import read_document, read_tokens, write_tokens
+from tessera.llm.token_files import Encoder, read_document, read_tokens, write_tokens
 from tests.llm.samples import DOCUMENT, documents, prose
 
 
@@ -59,3 +60,21 @@ def test_token_files_round_trip(spark, tmp_path):
 def test_no_documents_give_no_tokens(spark, tmp_path):
     write_tokens(spark.createDataFrame([], DOCUMENT), str(tmp_path / "none"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     assert read_tokens(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_new_pieces_are_encoded_many_at_a_time():
+    """The ids are those of whole texts, though the tokenizer gets few strings."""
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    odd = ["", None, " ", " a", "a ", " a b ", "a  b", "x\x85 y", "x\x1c y", "a\n b", "é\u00a0 É 日本 1 2", "a <|endoftext|> b<|endoftext|> c", "don't 's"]
+    texts = [*odd, *[" ".join(prose(s, 500)) for s in range(20)]]
+    encoder, given = Encoder(tokenizer.to_str()), []
+
+    class Counting:
+        def encode_batch_fast(self, strings, **options):
+            given.extend(strings)
+            return tokenizer.encode_batch_fast(strings, **options)
+
+    encoder.tokenizer = Counting()
+    got = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode_all(pa.array(texts))]
+    assert got == [tokenizer.encode(text or "", add_special_tokens=False).ids + [0] for text in texts]
+    assert len(encoder.known) > 3000 and len(given) < 100
