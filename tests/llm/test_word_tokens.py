@@ -6,6 +6,8 @@ import os
 
 from tokenizers import Tokenizer
 
+from tessera.llm import word_tokens
+from tessera.llm.storage import stored
 from tessera.llm.word_tokens import decode, encode, load_tokenizer
 from tests.llm.samples import DOCUMENT, documents, prose
 
@@ -36,3 +38,18 @@ def test_decode_keeps_columns(spark):
     tokenizer = load_tokenizer(FILE)
     coded = spark.createDataFrame([(1, None, "x"), (2, [], "y")], "doc_id long, ids array<int>, decoded string")
     assert sorted(map(tuple, decode(coded, tokenizer).collect())) == [(1, None, None), (2, [], "")]
+
+
+def test_words_travel_packed(spark, monkeypatch):
+    """What is kept of a block is smaller than its texts, and has a row for each group of words, not for each word."""
+    kept = []
+
+    def keep(rows, name):
+        kept.append(stored(rows, name))
+        return kept[-1]
+
+    monkeypatch.setattr(word_tokens, "stored", keep)
+    texts = [" ".join(prose(s, 2000)) for s in range(100)]
+    assert encode(documents(spark, texts).coalesce(1), load_tokenizer(FILE)).count() == 100
+    rows = kept[0].toArrow()
+    assert rows.num_rows <= word_tokens.GROUPS + 1 and rows.nbytes < 0.6 * sum(map(len, texts))
